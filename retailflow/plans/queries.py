@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from retailflow.model import HARMONIZED_COLUMNS, UNIFIED_COLUMNS
 from retailflow.operators import approx, kpis, quality, windows
 from retailflow.operators.facts import fx_convert
+from retailflow.operators.forecast import demand_forecast
 from retailflow.operators.harmonize import (
     feed_lines, files_with_stores, harmonized_frame, lineage, lookup_catalogue,
 )
@@ -307,3 +308,8 @@ def late_sales_report(spark: SparkSession, folder: str) -> DataFrame:
 def price_outliers_report(spark: SparkSession, folder: str) -> DataFrame:
     """Lines priced far from the store's usual price for the product."""
     return quality.price_outliers(pipeline.harmonized_lines(read_inputs(spark, folder)))
+
+
+def demand_forecast_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Forecast of 2025-12 units per (store, product) from history up to 2025-11."""
+    return demand_forecast(_facts(spark, folder))
