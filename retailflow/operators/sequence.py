@@ -27,3 +27,23 @@ def with_sequence(df: DataFrame, order_cols: list[str], name: str = "seq",
     return (local.join(F.broadcast(offsets), "_range")
             .withColumn(name, (F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_local")).cast("long"))
             .drop("_range", "_local", "_offset"))
+
+
+def running_max_before(df: DataFrame, order_col: str, value_col: str, name: str,
+                       partitions: int | None = None) -> DataFrame:
+    """Add `name` = max of `value_col` over all rows strictly before each row in `order_col` order.
+
+    Computed like with_sequence: a running max inside each range partition,
+    combined with the maxima of all lower ranges (one value per partition).
+    NULL values are ignored; the first row gets NULL.
+    """
+    n = partitions or max(1, df.sparkSession.sparkContext.defaultParallelism)
+    ranged = df.repartitionByRange(n, order_col).withColumn("_range", F.spark_partition_id())
+    local = ranged.withColumn("_local", F.max(value_col).over(
+        Window.partitionBy("_range").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)))
+    maxima = ranged.groupBy("_range").agg(F.max(value_col).alias("_m"))
+    lower = maxima.select("_range", F.max("_m").over(
+        Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)).alias("_lower"))
+    return (local.join(F.broadcast(lower), "_range")
+            .withColumn(name, F.greatest("_local", "_lower"))
+            .drop("_range", "_local", "_lower"))

@@ -24,6 +24,7 @@ from retailflow.sources import listing
 from retailflow.sources.catalogue import catalog_scan, catalogue_conflicts
 from retailflow.sources.inputs import read_inputs
 from retailflow.sources.rates import rates_table, with_rate
+from retailflow.streaming.late_cutoff import late_cutoff_revenue
 
 CHANGE_FEED_CUTOFF = dt.datetime(2026, 1, 1)
 RESTATED_CURRENCY, RESTATED_RATE = "USD", 0.95
@@ -313,3 +314,10 @@ def price_outliers_report(spark: SparkSession, folder: str) -> DataFrame:
 def demand_forecast_report(spark: SparkSession, folder: str) -> DataFrame:
     """Forecast of 2025-12 units per (store, product) from history up to 2025-11."""
     return demand_forecast(_facts(spark, folder))
+
+
+def streaming_late_cutoff_revenue_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily store revenue of a file stream with a 31-day watermark on sale dates."""
+    inp = read_inputs(spark, folder)
+    return late_cutoff_revenue(pipeline.harmonized_lines(inp), pipeline.accepted_listing(inp),
+                               rates_table(inp.fx_rates))

@@ -96,8 +96,11 @@ class Warehouse:
         return self._read_or_empty(self.path("ledger"), schema)
 
     def append_ledger(self, entries: DataFrame) -> None:
+        """Record loaded files.  Each batch's entries replace that batch's
+        partition, so recording a retried batch again adds nothing."""
         cols = LEDGER_SCHEMA.fieldNames() + ["path"]
-        entries.select(*cols).write.mode("append").parquet(self.path("ledger"))
+        (entries.select(*cols).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("batch_id").parquet(self.path("ledger")))
 
     def raw(self, language: str, batches: DataFrame | None = None) -> DataFrame:
         """Committed raw rows: only batches recorded in the ledger are visible."""
@@ -123,7 +126,8 @@ class Warehouse:
         return self.keyed("fact", FACT_SCHEMA)
 
     def upsert(self, name: str, source: DataFrame, schema: T.StructType, rank: list[str],
-               keys: list[str] = SALE_KEY, on_duplicate: str = "keep_first") -> DataFrame:
+               keys: list[str] = SALE_KEY, on_duplicate: str = "keep_first",
+               changes: tuple[str, int] | None = None) -> DataFrame:
         """Merge `source` into keyed table `name`, rewriting only the touched months.
 
         The touched months are the distinct sale months of the source (bounded
@@ -146,6 +150,16 @@ class Warehouse:
             .withColumn(MONTH, month_bucket("sale_date"))
         staging = self.path("_staging", name, uuid.uuid4().hex)
         merged.write.partitionBy(MONTH).parquet(staging)
+        if changes is not None:
+            # Before publishing, the touched target months are still intact:
+            # record what the publish will change, once per commit version.
+            from retailflow.operators.upsert import change_feed
+            table, version = changes
+            before = target if target is not None else self.spark.createDataFrame([], schema)
+            after = self.spark.read.schema(self._keyed_schema(schema)).parquet(staging).drop(MONTH)
+            (change_feed(before, after).withColumn("_commit_version", F.lit(version).cast("long"))
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("_commit_version").parquet(self.path(table)))
         (self.spark.read.schema(self._keyed_schema(schema)).parquet(staging).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy(MONTH).parquet(self.path(name)))
         return self.keyed(name, schema)
