@@ -118,7 +118,7 @@ def raw_lines_per_file(wh: Warehouse, batches: DataFrame | None = None) -> DataF
         if batches is None:
             raw = wh.raw(lang)
         else:
-            raw = raw.join(F.broadcast(batches), ["store_id", "_batch_id"], "left_semi")
+            raw = raw.join(broadcast_if_small(batches), ["store_id", "_batch_id"], "left_semi")
         frames.append(raw.groupBy(F.col("_source_file").alias("path")).agg(F.count(F.lit(1)).alias("lines")))
     return frames[0].unionByName(frames[1])
 

@@ -33,6 +33,7 @@ from pyspark.errors import AnalysisException
 
 from retailflow.functions import month_bucket
 from retailflow.model import FACT_SCHEMA, FEED_COLUMNS, LEDGER_SCHEMA, SALE_KEY, UNIFIED_SCHEMA
+from retailflow.operators.joins import broadcast_if_small
 from retailflow.operators.upsert import merge
 
 MONTH = "_month"
@@ -107,7 +108,7 @@ class Warehouse:
         rows = self._read_or_empty(self.path("raw", language), self.raw_schema(language))
         committed = (self.ledger().select("store_id", F.col("batch_id").alias("_batch_id")).distinct()
                      if batches is None else batches)
-        return rows.join(F.broadcast(committed), ["store_id", "_batch_id"], "left_semi")
+        return rows.join(broadcast_if_small(committed), ["store_id", "_batch_id"], "left_semi")
 
     # ---- keyed tables ---------------------------------------------------------------
     @staticmethod
