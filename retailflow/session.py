@@ -11,11 +11,14 @@ from pyspark.sql import SparkSession
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (`spark.checkpoint.dir`).
 
-    When the session names none (a local test session), a fresh local folder
-    is made and set as the checkpoint folder, so that checkpoint() also works.
+    A local session that names none gets a fresh local folder, which is also set
+    as the checkpoint folder.  On a cluster that would be a folder which other
+    machines cannot read, so there a missing setting is an error.
     """
     folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not folder:
+        if not spark.sparkContext.master.startswith("local["):
+            raise ValueError("spark.checkpoint.dir must name a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="retailflow-")
         spark.sparkContext.setCheckpointDir(folder)
         spark.conf.set("spark.checkpoint.dir", folder)
