@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from retailflow.llm.working import stored
 
+_CENTRES = 4
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Label every node of `links` (a bigint, b bigint) with the smallest node it can reach.
@@ -55,17 +57,21 @@ def linked_in_buckets(members: DataFrame, closeness: Callable[[str, str], Column
     signature columns, whose names start with these prefixes: "" and "other_".
     confirmed(pairs) takes candidate pairs (a, b) and returns the true links.
 
-    Each node is first tried with the closest of its buckets' smallest nodes.
-    After that only nodes still in different components are compared, so a bucket of
-    thousands of copies costs about one pair a copy, and yet no link is lost.
+    Each bucket has a few centres, the nodes that come first in different
+    orders, and each node is first tried with the closest centre of every order.  After that
+    only nodes still in different components are compared, so a bucket of
+    thousands of copies costs a few pairs a copy, and yet no link is lost.
     """
     signature = [c for c in members.columns if c not in ("bucket", "node")]
     other = members.select("bucket", F.col("node").alias("other_node"), *(F.col(c).alias(f"other_{c}") for c in signature))
-    centres = members.groupBy("bucket").agg(F.min("node").alias("other_node"))
-    first = (members.join(other.join(centres, ["bucket", "other_node"], "left_semi"), "bucket")
-             .where("node <> other_node").select("node", "other_node", closeness("", "other_").alias("closeness"))
+    centres = (members.groupBy("bucket").agg(F.min("node").alias("c0"), *(
+        F.min_by("node", F.xxhash64("node", F.lit(i))).alias(f"c{i}") for i in range(1, _CENTRES)))
+        .select("bucket", F.posexplode(F.array(*(f"c{i}" for i in range(_CENTRES)))).alias("order", "other_node")))
+    first = (members.join(other.join(centres, ["bucket", "other_node"]), "bucket")
+             .where("node <> other_node").select("order", "node", "other_node", closeness("", "other_").alias("closeness"))
              .where(F.col("closeness") >= least)
-             .groupBy("node").agg(F.max_by("other_node", "closeness").alias("b")).withColumnRenamed("node", "a"))
+             .groupBy("order", "node").agg(F.max_by("other_node", "closeness").alias("other_node"))
+             .select(F.greatest("node", "other_node").alias("a"), F.least("node", "other_node").alias("b")).distinct())
     links = stored(confirmed(first), "links")
 
     placed = stored(members.join(connected_components(links), "node", "left")

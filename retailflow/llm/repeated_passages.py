@@ -98,7 +98,7 @@ class _Routes:
         self.valid = np.arange(len(self.least)) + PASSAGE <= self.ends[self.doc]
 
 
-def _batch_texts(batch: pa.RecordBatch, size: int = 16 << 20) -> Iterator[tuple[list[int], list[bytes], list[int]]]:
+def _batch_texts(batch: pa.RecordBatch, size: int = 2 << 20) -> Iterator[tuple[list[int], list[bytes], list[int]]]:
     """The documents long enough to matter, in groups of bounded size, with their row numbers."""
     ids, texts, rows, total = [], [], [], 0
     for row, (doc_id, text) in enumerate(zip(batch.column("doc_id").to_pylist(), batch.column("text"))):
