@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from retailflow.model import REVENUE_TYPE
 
@@ -51,9 +51,14 @@ def approx_top_products(fact: DataFrame, k: int = 20) -> DataFrame:
 
 
 def audit_sample(fact: DataFrame, fraction: float = 0.01, seed: int = 20240101) -> DataFrame:
-    """A reproducible Bernoulli sample: each row kept independently with `fraction`.
+    """A reproducible sample: each row is kept independently with chance `fraction`.
 
-    Sampling a stored table with a fixed seed gives the same rows for the same
-    input files and split layout.
+    A hash of the seed, the row's values and its number among equal rows decides,
+    so the same rows and seed give the same sample however the data is split.
+    Timestamps say when a row was loaded, not what it is, and take no part.
     """
-    return fact.sample(withReplacement=False, fraction=fraction, seed=seed)
+    stable = [c for c, kind in fact.dtypes if not kind.startswith("timestamp")]
+    equal = Window.partitionBy(*stable).orderBy(F.lit(1))
+    drawn = F.pmod(F.xxhash64(F.lit(seed), "_occurrence", *stable), F.lit(1_000_000))
+    return (fact.withColumn("_occurrence", F.row_number().over(equal))
+            .where(drawn < round(fraction * 1_000_000)).drop("_occurrence"))

@@ -4,6 +4,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
+from retailflow.session import fresh_root
+
+
+def _in_ranges(df: DataFrame, order_cols: list[str], partitions: int | None) -> DataFrame:
+    """`df` with the number of each row's range on the order columns, written once.
+
+    Range boundaries are sampled anew by every exchange, so rows and range totals
+    only fit together when both are read from the same stored table.
+    """
+    spark = df.sparkSession
+    n = partitions or max(1, spark.sparkContext.defaultParallelism)
+    path = fresh_root(spark, "ranges")
+    ranged = df.repartitionByRange(n, *order_cols).withColumn("_range", F.spark_partition_id())
+    ranged.write.parquet(path)
+    return spark.read.schema(ranged.schema).parquet(path)
+
 
 def with_sequence(df: DataFrame, order_cols: list[str], name: str = "seq",
                   partitions: int | None = None) -> DataFrame:
@@ -14,9 +30,7 @@ def with_sequence(df: DataFrame, order_cols: list[str], name: str = "seq",
     per range partition is combined globally, so no task ever holds more than
     its own range.  `order_cols` must order the rows totally.
     """
-    n = partitions or max(1, df.sparkSession.sparkContext.defaultParallelism)
-    ranged = (df.repartitionByRange(n, *order_cols)
-              .withColumn("_range", F.spark_partition_id()))
+    ranged = _in_ranges(df, order_cols, partitions)
     local = ranged.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_range").orderBy(*order_cols)))
     counts = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
@@ -37,8 +51,7 @@ def running_max_before(df: DataFrame, order_col: str, value_col: str, name: str,
     combined with the maxima of all lower ranges (one value per partition).
     NULL values are ignored; the first row gets NULL.
     """
-    n = partitions or max(1, df.sparkSession.sparkContext.defaultParallelism)
-    ranged = df.repartitionByRange(n, order_col).withColumn("_range", F.spark_partition_id())
+    ranged = _in_ranges(df, [order_col], partitions)
     local = ranged.withColumn("_local", F.max(value_col).over(
         Window.partitionBy("_range").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)))
     maxima = ranged.groupBy("_range").agg(F.max(value_col).alias("_m"))

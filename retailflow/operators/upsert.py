@@ -53,9 +53,12 @@ def collapse(df: DataFrame, keys: list[str] = SALE_KEY, rank: list[str] = (),
 
 def merge(target: DataFrame | None, source: DataFrame, keys: list[str] = SALE_KEY,
           rank: list[str] = ("_source_file",), identity: list[str] = ("_source_file", "_ingested_at"),
-          on_duplicate: str = "keep_first") -> DataFrame:
+          on_duplicate: str = "keep_first", keep_newest: bool = False) -> DataFrame:
     """Upsert `source` into `target` on `keys`: replace on match, insert otherwise.
 
+    With keep_newest a matching target row stays when it ranks above the source
+    row, so the result does not depend on the order in which sources are applied.
+
     Nothing is deleted.  The source is first collapsed to one row per key by
     `rank`.  NULL-key source rows are added once each, after dropping target
     NULL-key rows with the same `identity`.
@@ -66,6 +69,8 @@ def merge(target: DataFrame | None, source: DataFrame, keys: list[str] = SALE_KE
     src_keyed, src_null = split_null_keys(src, keys)
     tgt_keyed, tgt_null = split_null_keys(target.select(*source.columns), keys)
     cols = source.columns
+    if keep_newest:
+        src_keyed = collapse(tgt_keyed.unionByName(src_keyed), keys, list(rank))
     kept = tgt_keyed.join(src_keyed.select(*keys), list(keys), "left_anti").select(*cols)
     ident = list(identity)
     kept_null = tgt_null.join(src_null.select(*ident).distinct(), ident, "left_anti").select(*cols)

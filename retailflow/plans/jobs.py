@@ -85,9 +85,12 @@ def ingest(inputs: RetailInputs, wh: Warehouse, run_at: dt.datetime, locations=(
     six source values as text, _ingested_at (one time for the run),
     _source_file (the file's path) and store_id.  Ledger entries are written
     after the raw rows; `stop_before_ledger` simulates a run that stops in
-    between.
+    between.  Rejected files are stored with their reasons under
+    rejected_files/<run time>.
     """
     report = pending_report(inputs, wh, locations, store_ids, use_given_ledger)
+    wh.overwrite(f"rejected_files/{run_at:%Y%m%dT%H%M%S%f}",
+                 report.where(F.col("status") == "rejected").select("store_id", "path", "reason"))
     loaded = report.where(F.col("status") == "loaded")
     loaded = loaded.join(_batch_ids(loaded), "store_id")
     loaded = wh.snapshot("pending", loaded)
@@ -129,8 +132,11 @@ def empty_stores(inputs: RetailInputs, wh: Warehouse) -> DataFrame:
         wh.ensure_raw(lang)
     report = pending_report(inputs, wh)
     pending = report.groupBy("store_id").agg(F.count(F.lit(1)).alias("pending"))
-    return (inputs.boutiques.join(pending, "store_id", "left_anti")
-            .select("store_id", "feed_language", F.lit(0).cast("long").alias("pending")))
+    stores = (inputs.boutiques.join(pending, "store_id", "left_anti")
+              .select("store_id", "feed_language", F.lit(0).cast("long").alias("pending")))
+    for store in stores.collect():  # a few rows of the store configuration
+        wh.create_raw(store["feed_language"], store["store_id"])
+    return stores
 
 
 # ---- unify -------------------------------------------------------------------------

@@ -20,10 +20,12 @@ from retailflow.operators.harmonize import (
 )
 from retailflow.operators.upsert import change_feed, merge
 from retailflow.plans import pipeline
+from retailflow.session import fresh_root
 from retailflow.sources import listing
 from retailflow.sources.catalogue import catalog_scan, catalogue_conflicts
 from retailflow.sources.inputs import read_inputs
 from retailflow.sources.rates import rates_table, with_rate
+from retailflow.sources.warehouse import Warehouse
 from retailflow.streaming.late_cutoff import late_cutoff_revenue
 
 CHANGE_FEED_CUTOFF = dt.datetime(2026, 1, 1)
@@ -167,20 +169,26 @@ def sales_facts_report(spark: SparkSession, folder: str) -> DataFrame:
     return _facts(spark, folder)
 
 
+def _stored_kpi(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Overwrite one KPI table from the current sales and read it back in report order."""
+    wh = Warehouse(spark, fresh_root(spark, "kpi"))
+    return wh.overwrite(f"kpi/{name}", kpis.KPI_TABLES[name](_facts(spark, folder))).orderBy(*kpis.kpi_order(name))
+
+
 def monthly_revenue_report(spark: SparkSession, folder: str) -> DataFrame:
-    return kpis.monthly_revenue(_facts(spark, folder))
+    return _stored_kpi(spark, folder, "monthly_revenue")
 
 
 def monthly_store_revenue_report(spark: SparkSession, folder: str) -> DataFrame:
-    return kpis.monthly_store_revenue(_facts(spark, folder))
+    return _stored_kpi(spark, folder, "monthly_store_revenue")
 
 
 def products_by_quantity_report(spark: SparkSession, folder: str) -> DataFrame:
-    return kpis.products_by_quantity(_facts(spark, folder))
+    return _stored_kpi(spark, folder, "products_by_quantity")
 
 
 def products_by_revenue_report(spark: SparkSession, folder: str) -> DataFrame:
-    return kpis.products_by_revenue(_facts(spark, folder))
+    return _stored_kpi(spark, folder, "products_by_revenue")
 
 
 def category_monthly_revenue_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -276,8 +284,12 @@ def _accepted_lines(inp) -> dict[str, DataFrame]:
 
 
 def feed_validation_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Lines of accepted files with a missing or unreadable value, with all reasons."""
-    return quality.feed_validation(_accepted_lines(read_inputs(spark, folder)))
+    """Lines of accepted files with a missing or unreadable value, with all reasons.
+
+    The lines are written to their own table, from which the result is read.
+    """
+    flagged = quality.feed_validation(_accepted_lines(read_inputs(spark, folder)))
+    return Warehouse(spark, fresh_root(spark, "quarantine")).overwrite("quarantined_lines", flagged)
 
 
 def file_load_summary_report(spark: SparkSession, folder: str) -> DataFrame:

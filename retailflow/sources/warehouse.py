@@ -82,6 +82,11 @@ class Warehouse:
             (self.spark.createDataFrame([], self.raw_schema(language)).write
              .partitionBy("store_id", "_batch_id").mode("append").parquet(self.path("raw", language)))
 
+    def create_raw(self, language: str, store_id: str) -> None:
+        """Store an empty batch that holds the raw columns of one store's feed."""
+        rows = self.spark.createDataFrame([], self.raw_schema(language)).drop("store_id", "_batch_id")
+        rows.write.mode("overwrite").parquet(self.path("raw", language, f"store_id={store_id}", "_batch_id=0"))
+
     def write_raw(self, language: str, rows: DataFrame) -> None:
         """Write raw rows (with store_id and _batch_id) into their batch partitions.
 
@@ -128,7 +133,7 @@ class Warehouse:
 
     def upsert(self, name: str, source: DataFrame, schema: T.StructType, rank: list[str],
                keys: list[str] = SALE_KEY, on_duplicate: str = "keep_first",
-               changes: tuple[str, int] | None = None) -> DataFrame:
+               changes: tuple[str, int] | None = None, keep_newest: bool = False) -> DataFrame:
         """Merge `source` into keyed table `name`, rewriting only the touched months.
 
         The touched months are the distinct sale months of the source (bounded
@@ -147,7 +152,7 @@ class Warehouse:
                 touched = touched | F.col(MONTH).isNull()
             target = (self.spark.read.schema(self._keyed_schema(schema)).parquet(self.path(name))
                       .where(touched).select(*columns))
-        merged = merge(target, source, keys, rank, on_duplicate=on_duplicate) \
+        merged = merge(target, source, keys, rank, on_duplicate=on_duplicate, keep_newest=keep_newest) \
             .withColumn(MONTH, month_bucket("sale_date"))
         staging = self.path("_staging", name, uuid.uuid4().hex)
         merged.write.partitionBy(MONTH).parquet(staging)
