@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -123,6 +124,12 @@ def _placer(patterns: list[Pattern]):
     return place
 
 
+@cache
+def _token_bytes(path: str) -> _TokenBytes:
+    """One per Python worker, so that later tasks find the words of earlier ones."""
+    return _TokenBytes(path)
+
+
 class _TokenBytes(dict):
     """Token ids of the words seen so far, as bytes.
 
@@ -150,7 +157,7 @@ class _TokenBytes(dict):
 
 def _pieces(batches: Iterator[pa.RecordBatch], path: str, capacity: int) -> Iterator[pa.RecordBatch]:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    tokens, part, seen = _TokenBytes(path), TaskContext.get().partitionId(), np.zeros(capacity + 1, np.int64)
+    tokens, part, seen = _token_bytes(path), TaskContext.get().partitionId(), np.zeros(capacity + 1, np.int64)
     names = ["doc_id", "piece", "start", "length", "ids", "part", "nth"]
     types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary(), pa.int32(), pa.int64()]
     for batch in batches:
