@@ -49,7 +49,8 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 
 def linked_in_buckets(members: DataFrame, closeness: Callable[[str, str], Column], least: float,
-                      confirmed: Callable[[DataFrame], DataFrame]) -> DataFrame:
+                      confirmed: Callable[[DataFrame], DataFrame], details: DataFrame | None = None,
+                      possible: Callable[[str, str], Column] | None = None) -> DataFrame:
     """Connected components of the nodes that share a bucket and prove to be close.
 
     `members` holds bucket, node and signature columns; only buckets with
@@ -61,6 +62,9 @@ def linked_in_buckets(members: DataFrame, closeness: Callable[[str, str], Column
     orders, and each node is first tried with the closest centre of every order.  After that
     only nodes still in different components are compared, so a bucket of
     thousands of copies costs a few pairs a copy, and yet no link is lost.
+
+    possible(side, other) may rule out pairs of that last comparison for certain.  It can use
+    `details`, one row per node with further columns, which are joined only there.
     """
     signature = [c for c in members.columns if c not in ("bucket", "node")]
     other = members.select("bucket", F.col("node").alias("other_node"), *(F.col(c).alias(f"other_{c}") for c in signature))
@@ -79,8 +83,11 @@ def linked_in_buckets(members: DataFrame, closeness: Callable[[str, str], Column
     unsettled = (placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
                  .where("low < high").select("bucket"))
     apart = placed.join(unsettled, "bucket", "left_semi")
-    others = apart.select("bucket", *(F.col(c).alias(f"other_{c}") for c in ("node", "component", *signature)))
+    if details is not None:
+        apart = apart.join(details, "node")
+    others = apart.select("bucket", *(F.col(c).alias(f"other_{c}") for c in apart.columns if c != "bucket"))
     pairs = (apart.join(others, "bucket").where("component < other_component")
              .where(closeness("", "other_") >= least)
+             .where(possible("", "other_") if possible else F.lit(True))
              .select(F.col("node").alias("a"), F.col("other_node").alias("b")).distinct())
     return connected_components(links.union(stored(confirmed(pairs), "links")))

@@ -5,6 +5,10 @@ band keys; two sets with similarity 0.75 share none of them with a probability
 below 0.00001.  Only the two low bits of each minimum are kept as the sketch
 (256 bits).  Sketches estimate the similarity of documents that share a band,
 and the shingle sets themselves confirm every link.
+
+In large groups of near copies many pairs lie just below the wanted similarity.
+A parity sketch of 1,024 bits, each telling whether an odd number of shingles
+fell on it, rules most of them out: two sets differ in at least as many shingles as their parities.
 """
 
 from __future__ import annotations
@@ -23,11 +27,12 @@ from retailflow.operators.joins import broadcast_if_small
 
 SIMILARITY_PERCENT = 75
 MINIMA, BAND_ROWS, SKETCH_WORDS = 128, 4, 4
+PARITY_WORDS = 16
 # Five standard errors below the wanted similarity: a true link is not lost to the estimate.
 LEAST_ESTIMATE = SIMILARITY_PERCENT / 100 - 0.23
 
 _FEATURES = ("doc_id bigint, n_shingles bigint, set_id binary, bands array<bigint>, "
-             "s0 bigint, s1 bigint, s2 bigint, s3 bigint")
+             "s0 bigint, s1 bigint, s2 bigint, s3 bigint, parity array<bigint>")
 
 
 def near_duplicates(documents: DataFrame) -> DataFrame:
@@ -53,7 +58,11 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     several = members.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
     shared = stored(members.join(several.select("bucket"), "bucket", "left_semi"), "buckets")
     texts = _candidate_texts(documents, shared)
-    labels = linked_in_buckets(shared, _estimate, LEAST_ESTIMATE, lambda pairs: _confirmed(pairs, texts))
+    # A doc_id with several texts has no single set, so nothing is ruled out for it.
+    size = F.when(F.count("*") == 1, F.first("n_shingles")).otherwise(F.lit(1 << 50))
+    parities = sketches.groupBy("node").agg(size.alias("size"), F.first("parity").alias("parity")).select(
+        "node", "size", *(F.col("parity")[i].alias(f"p{i}") for i in range(PARITY_WORDS)))
+    labels = linked_in_buckets(shared, _estimate, LEAST_ESTIMATE, lambda pairs: _confirmed(pairs, texts), parities, _may_link)
     return _labelled(features, classes, labels)
 
 
@@ -65,6 +74,12 @@ def _estimate(left: str, right: str) -> Column:
     return ((1 - differing / F.lit(MINIMA)) - 0.25) / 0.75
 
 
+def _may_link(left: str, right: str) -> Column:
+    """False only for sets that differ in more shingles than similar sets of their sizes can."""
+    differing = sum(F.bit_count(F.col(f"{left}p{i}").bitwiseXOR(F.col(f"{right}p{i}"))) for i in range(PARITY_WORDS))
+    return (100 + SIMILARITY_PERCENT) * differing <= (100 - SIMILARITY_PERCENT) * (F.col(f"{left}size") + F.col(f"{right}size"))
+
+
 def _candidate_texts(documents: DataFrame, shared: DataFrame) -> DataFrame:
     nodes = stored(shared.select(F.col("node").alias("doc_id")).distinct(), "candidates")
     return stored(documents.select("doc_id", "text").join(broadcast_if_small(nodes), "doc_id", "left_semi"), "texts")
@@ -90,11 +105,12 @@ def _labelled(features: DataFrame, classes: DataFrame, labels: DataFrame) -> Dat
 def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     hashes = WordHashes()
     for batch in batches:
-        sizes, ids, bands, sketches = [], [], [], []
+        sizes, ids, bands, sketches, parities = [], [], [], [], []
         for text in batch.column("text"):
             shingles = shingle_set(text.as_py(), hashes)
             sizes.append(len(shingles))
             ids.append(xxhash.xxh3_128_digest(shingles.tobytes()))
+            parities.append(_parity(shingles))
             if len(shingles):
                 minima = _minima(shingles)
                 bands.append(_band_keys(minima))
@@ -105,8 +121,9 @@ def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = np.array(sketches, np.int64).reshape(-1, SKETCH_WORDS)
         yield pa.record_batch(
             [batch.column("doc_id").cast(pa.int64()), pa.array(sizes, pa.int64()), pa.array(ids, pa.binary()),
-             pa.array(bands, pa.list_(pa.int64())), *(pa.array(words[:, i]) for i in range(SKETCH_WORDS))],
-            names=["doc_id", "n_shingles", "set_id", "bands", "s0", "s1", "s2", "s3"])
+             pa.array(bands, pa.list_(pa.int64())), *(pa.array(words[:, i]) for i in range(SKETCH_WORDS)),
+             pa.array(parities, pa.list_(pa.int64()))],
+            names=["doc_id", "n_shingles", "set_id", "bands", "s0", "s1", "s2", "s3", "parity"])
 
 
 def _minima(shingles: np.ndarray, block: int = 4096) -> np.ndarray:
@@ -135,6 +152,12 @@ def _sketch(minima: np.ndarray) -> np.ndarray:
     return (low << (np.arange(32, dtype=np.uint64) * np.uint64(2))).sum(axis=1, dtype=np.uint64).view(np.int64)
 
 
+def _parity(shingles: np.ndarray) -> np.ndarray:
+    bits = 64 * PARITY_WORDS
+    odd = np.bincount((shingles % np.uint64(bits)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     hashes = WordHashes()
     for batch in batches:

@@ -60,6 +60,25 @@ def test_near_duplicates_link_similar_sets(documents):
     assert left.count(None) == 2 and sorted(i for i in left if i is not None) == sorted(set(TEXTS) - {2, 3})
 
 
+def test_near_duplicates_keep_every_link_in_a_large_group(spark):
+    """Most pairs of these copies lie just above or just below the wanted similarity."""
+    draw, words = random.Random(8), BASE.split()
+    texts = []
+    for _ in range(160):
+        copy = list(words)
+        for at in draw.sample(range(len(copy)), draw.randint(1, 7)):
+            copy[at] = draw.choice(WORDS)
+        texts.append(" ".join(copy))
+    sets, component = [shingles(t) for t in texts], list(range(len(texts)))
+    for i, one in enumerate(sets):
+        for j, two in enumerate(sets[:i]):
+            if 4 * len(one & two) >= 3 * len(one | two) and component[i] != component[j]:
+                low, high = sorted((component[i], component[j]))
+                component = [low if c == high else c for c in component]
+    got = by_id(near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")))
+    assert [got[i].component_id for i in range(len(texts))] == component and len(set(component)) > 5
+
+
 def test_suffix_array_orders_suffixes():
     for n, letters in ((1, 1), (400, 2), (3000, 4)):
         text = np.random.default_rng(n).integers(1, letters + 1, n).astype(np.uint8)
