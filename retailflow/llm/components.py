@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, functions as F
 
 from retailflow.llm.working import stored
+from retailflow.operators.joins import broadcast_if_small
 
 _CENTRES = 4
 
@@ -78,7 +79,8 @@ def linked_in_buckets(members: DataFrame, closeness: Callable[[str, str], Column
              .select(F.greatest("node", "other_node").alias("a"), F.least("node", "other_node").alias("b")).distinct())
     links = stored(confirmed(first), "links")
 
-    placed = stored(members.join(connected_components(links), "node", "left")
+    labels = stored(connected_components(links), "components")
+    placed = stored(members.join(labels, "node", "left")
                     .withColumn("component", F.coalesce("component", "node")), "placed")
     unsettled = (placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
                  .where("low < high").select("bucket"))
@@ -90,4 +92,15 @@ def linked_in_buckets(members: DataFrame, closeness: Callable[[str, str], Column
              .where(closeness("", "other_") >= least)
              .where(possible("", "other_") if possible else F.lit(True))
              .select(F.col("node").alias("a"), F.col("other_node").alias("b")).distinct())
-    return connected_components(links.union(stored(confirmed(pairs), "links")))
+    return _joined(labels, stored(confirmed(pairs), "links"))
+
+
+def _joined(labels: DataFrame, links: DataFrame) -> DataFrame:
+    """The labels after further links (a, b), which are followed between whole components only."""
+    ends = [labels.select(F.col("node").alias(end), F.col("component").alias(f"{end}_component")) for end in ("a", "b")]
+    between = (links.join(ends[0], "a", "left").join(ends[1], "b", "left")
+               .select(F.coalesce("a_component", "a").alias("a"), F.coalesce("b_component", "b").alias("b")))
+    merged = stored(connected_components(between), "components")
+    moved = broadcast_if_small(merged.select(F.col("node").alias("component"), F.col("component").alias("lowest")))
+    alone = merged.join(labels, "node", "left_anti")
+    return labels.join(moved, "component", "left").select("node", F.coalesce("lowest", "component").alias("component")).union(alone)
