@@ -63,9 +63,10 @@ def _by_size(value: int) -> Column:
 def _shingled(texts: DataFrame) -> DataFrame:
     """One row per shingle of each text: id, shingle (its hash)."""
     words = F.split(F.trim(F.regexp_replace(F.lower("text"), r"[^\p{L}\p{N}]+", " ")), " ")
-    several = texts.where("id is not null").select("id", words.alias("words")).where(F.size("words") >= SHINGLE_WORDS)
-    starts = F.sequence(F.lit(1), F.size("words") - SHINGLE_WORDS + 1)
-    return several.select("id", F.explode(F.transform(
+    split = texts.where("id is not null").select("id", words.alias("words"))
+    # Null, and so without shingles, for short texts; a filter on the words would split every text twice.
+    starts = F.when(F.size("words") >= SHINGLE_WORDS, F.sequence(F.lit(1), F.size("words") - SHINGLE_WORDS + 1))
+    return split.select("id", F.explode(F.transform(
         starts, lambda i: F.xxhash64(F.slice("words", i, SHINGLE_WORDS)))).alias("shingle"))
 
 
