@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from retailflow.model import HARMONIZED_COLUMNS, UNIFIED_COLUMNS
 from retailflow.operators import approx, kpis, quality, windows
+from retailflow.operators.bridge import revenue_bridge
 from retailflow.operators.facts import fx_convert
 from retailflow.operators.forecast import demand_forecast
 from retailflow.operators.harmonize import (
@@ -239,6 +240,11 @@ def rate_restatement_report(spark: SparkSession, folder: str) -> DataFrame:
     return kpis.rate_restatement(pipeline.sales_facts(inp, _now()), revised)
 
 
+def revenue_bridge_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Each store's change in revenue from 2024 to 2025 by volume, price and range of products."""
+    return revenue_bridge(_facts(spark, folder))
+
+
 def store_revenue_share_report(spark: SparkSession, folder: str) -> DataFrame:
     return windows.store_revenue_share(kpis.monthly_store_revenue(_facts(spark, folder)))
 
