@@ -168,6 +168,35 @@ def test_fuzzy_lines_keep_the_first_of_each_group(spark):
     assert left == {1: rows[0][1], 2: rows[1][1].split("\n")[0], 3: "short story\n...", 4: None}
 
 
+def test_fuzzy_lines_find_every_close_pair(spark):
+    """Lines of 6 to 50 words with as many edits as are allowed, and one more, against a plain computation."""
+    draw, lines = random.Random(5), []
+    for size in [*range(6, 51)] * 4:
+        line = draw.choices(WORDS, k=size)
+        copy, most = list(line), max(1, (size + 1) * 15 // 100)
+        for _ in range(most + draw.choice([0, 0, 0, 1])):
+            at, kind = draw.randrange(len(copy)), draw.randrange(4)
+            copy[at:at + 1] = [[], [copy[at], draw.choice(WORDS)], [draw.choice(WORDS)], [draw.choice(WORDS)]][kind]
+        lines += [line, copy]
+    long = draw.choices(WORDS, k=17_000)
+    lines += [long, [*long[:9000], "other", *long[9001:]]]
+
+    def edits(one, two):
+        row = list(range(len(two) + 1))
+        for i, a in enumerate(one, 1):
+            last, row[0] = row[0], i
+            for j, b in enumerate(two, 1):
+                last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (a != b))
+        return row[-1]
+
+    close = {i + 1: i for i in range(0, len(lines) - 2, 2)
+             if 100 * edits(lines[i], lines[i + 1]) <= 15 * max(len(lines[i]), len(lines[i + 1]))}
+    close[len(lines) - 1] = len(lines) - 2
+    documents = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(lines)], "doc_id bigint, text string")
+    assert {r.doc_id: r.first_doc_id for r in fuzzy_lines.repeated_lines(documents).collect()} == close
+    assert 100 < len(close) < len(lines) // 2
+
+
 def test_benchmark_items_are_found_in_long_documents(spark, documents):
     items = spark.createDataFrame([(1, ITEM), (2, prose(30)), (3, "too short"), (4, None), (None, BASE),
                                    (5, " ".join(TEXTS[50].split()[5000:5040]))], "item_id bigint, text string")
