@@ -26,6 +26,7 @@ _CONTEXT = 15
 # Anchors of more documents than this are routed by the text around them as well.
 CROWDED = 1000
 _BLOCK_BYTES = 4 << 20
+_ROWS = 10_000
 _DIGEST = "n_bytes bigint, n_removed bigint, n_spans bigint, kept_text binary"
 
 
@@ -59,8 +60,12 @@ def without_repeated_passages(documents: DataFrame) -> DataFrame:
                    F.collect_list(F.when(F.col("n") > CROWDED, F.col("anchor"))).alias("crowded")))
     runs = (numbered.join(shared, "doc_id").select("doc_id", "text", "anchors", "crowded")
             .mapInArrow(_runs, "route bigint, run binary, doc_id bigint, start int"))
-    repeats = (runs.repartition("route").sortWithinPartitions("route", "run", "doc_id")
-               .mapInArrow(_repeats, "doc_id bigint, start int, stop int"))
+    found = stored(runs.repartition("route").sortWithinPartitions("route", "run", "doc_id")
+                   .mapInArrow(_repeats, "doc_id bigint, start int, stop int, passage binary"), "repeats")
+    open_ones = found.where("passage is not null")
+    least = open_ones.groupBy("passage").agg(F.min("doc_id").alias("least"))
+    repeats = (found.where("passage is null").drop("passage")
+               .union(open_ones.join(least, "passage").where("doc_id > least").select("doc_id", "start", "stop")))
     whole = copies.where(F.col("size") >= PASSAGE).select("doc_id", F.lit(0).alias("start"), F.col("size").alias("stop"))
     cuts = (repeats.union(whole).groupBy("doc_id")
             .agg(F.collect_list("start").alias("starts"), F.collect_list("stop").alias("stops"))
@@ -179,38 +184,59 @@ def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     Of equal runs only the first document's is sorted; the others are repeats as
     they stand.  A route with a single different run needs no sort.
+
+    A route too large for one block is cut into several.  Each of them also gives its different
+    strings (passage) where its smallest doc_id has them, as another block may hold them earlier.
     """
-    schema = pa.schema([("doc_id", pa.int64()), ("start", pa.int32()), ("stop", pa.int32())])
-    block, group, size, out = [], [], 0, []
+    block, group, size, held, out = [], [], 0, 0, []
     route = run = first = None
+    parted = False
     for batch in batches:
         for r, text, doc_id, start in zip(*(batch.column(c).to_pylist() for c in ("route", "run", "doc_id", "start"))):
             if r != route:
-                if len(group) > 1:
+                if parted and group:
+                    yield from _earlier(group, parted)
+                elif len(group) > 1:
                     block += group
-                    size += sum(len(g[0]) for g in group)
-                group, route, run = [], r, None
+                    size += held
+                group, held, route, run, parted = [], 0, r, None, False
                 if size >= _BLOCK_BYTES:
-                    out += _earlier(block)
+                    yield from _earlier(block)
                     block, size = [], 0
             if text == run and doc_id > first:
-                out.append((doc_id, start, start + len(text)))
+                out.append((doc_id, start, start + len(text), None))
                 continue
             if text != run:
                 run, first = text, doc_id
             group.append((text, doc_id, start))
+            held += len(text)
+            if held >= _BLOCK_BYTES:
+                parted = True
+                yield from _earlier(group, parted)
+                group, held = [], 0
         if out:
-            yield pa.record_batch(list(zip(*out)), schema=schema)
+            yield _found(*zip(*out))
             out = []
-    if len(group) > 1:
+    if parted and group:
+        yield from _earlier(group, parted)
+    elif len(group) > 1:
         block += group
-    if block and (out := _earlier(block)):
-        yield pa.record_batch(list(zip(*out)), schema=schema)
+    if block:
+        yield from _earlier(block)
+
+
+def _found(doc_ids, starts, stops, passages) -> pa.RecordBatch:
+    return pa.record_batch([pa.array(doc_ids, pa.int64()), pa.array(starts, pa.int32()), pa.array(stops, pa.int32()),
+                            pa.array(passages, pa.binary())], names=["doc_id", "start", "stop", "passage"])
 
 
-def _earlier(block: list[tuple[bytes, int, int]]) -> list[tuple[int, int, int]]:
-    """Stretches of the block's runs that an earlier document in the block holds as well."""
-    text = np.frombuffer(b"".join(b[0] for b in block), np.uint8)
+def _earlier(block: list[tuple[bytes, int, int]], parted: bool = False) -> Iterator[pa.RecordBatch]:
+    """Stretches of the block's runs that an earlier document in the block holds as well.
+
+    For a parted route, also each different string at its places in the block's first document that has it.
+    """
+    joined = b"".join(b[0] for b in block)
+    text = np.frombuffer(joined, np.uint8)
     sizes = np.array([len(b[0]) for b in block])
     ends = np.cumsum(sizes)
     words = words_at(text)
@@ -228,8 +254,16 @@ def _earlier(block: list[tuple[bytes, int, int]]) -> list[tuple[int, int, int]]:
         text_run, doc_id, start = block[i]
         low = ends[i] - sizes[i]
         edges = np.flatnonzero(np.diff(np.concatenate([[False], hit[low:ends[i]], [False]]).astype(np.int8)))
-        out += [(doc_id, int(start + a), int(start + b + PASSAGE - 1)) for a, b in zip(edges[::2], edges[1::2])]
-    return out
+        out += [(doc_id, int(start + a), int(start + b + PASSAGE - 1), None) for a, b in zip(edges[::2], edges[1::2])]
+    if out:
+        yield _found(*zip(*out))
+    if parted:
+        firsts = np.flatnonzero(docs == least)
+        shift = np.array([b[2] for b in block]) - (ends - sizes)
+        for at in range(0, len(firsts), _ROWS):
+            some = firsts[at:at + _ROWS]
+            places, starts = order[some], order[some] + shift[owner[some]]
+            yield _found(docs[some], starts, starts + PASSAGE, [joined[i:i + PASSAGE] for i in places])
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

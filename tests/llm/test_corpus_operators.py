@@ -10,6 +10,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from retailflow.llm import chat, decontamination, extraction, fuzzy_lines, packing, quality, repeated_passages, secret_scan, sharding
@@ -102,6 +103,29 @@ def test_repeated_passages_go_from_later_documents(documents, monkeypatch, crowd
         assert (got[i].n_removed, got[i].n_spans) == (len(gone), sum(k - 1 not in gone for k in gone))
 
 
+def test_passages_of_a_crowded_route_are_sorted_in_bounded_blocks(monkeypatch):
+    """One passage in many documents, each with its own text around it, as rows of a single route."""
+    monkeypatch.setattr(repeated_passages, "_BLOCK_BYTES", 2000)
+    blocks, sort = [], repeated_passages.suffix_array
+    monkeypatch.setattr(repeated_passages, "suffix_array", lambda text, *rest: blocks.append(len(text)) or sort(text, *rest))
+    texts = {i: f"{prose(9)[:i % 40]}{PASSAGE[:60]}{prose(9)[:20]}".encode() for i in range(300)}
+    rows = sorted((text, i) for i, text in texts.items())
+    batch = pa.record_batch([pa.array([7] * len(rows)), pa.array([t for t, _ in rows], pa.binary()),
+                             pa.array([i for _, i in rows]), pa.array([0] * len(rows))], names=["route", "run", "doc_id", "start"])
+    found = [r for b in repeated_passages._repeats(iter([batch])) for r in b.to_pylist()]
+    assert len(blocks) > 5 and max(blocks) < 2200
+    least = {}
+    for r in sorted((r for r in found if r["passage"]), key=lambda r: r["doc_id"]):
+        least.setdefault(r["passage"], r["doc_id"])
+    got = {(r["doc_id"], k) for r in found if not r["passage"] or least[r["passage"]] < r["doc_id"]
+           for k in range(r["start"], r["stop"])}
+    first = {}
+    for i, t in texts.items():
+        for k in range(len(t) - 49):
+            first.setdefault(t[k:k + 50], i)
+    assert got == {(i, k + j) for i, t in texts.items() for k in range(len(t) - 49) if first[t[k:k + 50]] < i for j in range(50)}
+
+
 def test_packing_fills_sequences_with_the_tokenizer_ids(documents):
     if "TOKENIZER_DIR" not in os.environ:
         pytest.skip("TOKENIZER_DIR is not set")
