@@ -11,7 +11,8 @@ SHINGLE_WORDS = 5
 CONTAINMENT_PERCENT = 75
 # Items up to so many shingles keep so many minima, and this many must be found in a document.
 # An item that is 75% contained falls short of them with a probability below 0.0001.
-SIZE_CLASSES = ((12, 12, 6), (48, 16, 5), (None, 24, 9))
+# An item that keeps all its shingles needs 75% of them, and is never missed.
+SIZE_CLASSES = ((48, 16, 5), (None, 24, 9))
 
 
 def contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -31,7 +32,9 @@ def contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
                    .withColumnRenamed("id", "item_id"), "item_shingles")
     sizes = items.groupBy("item_id").agg(F.count("*").alias("n_shingles"),
                                          F.sort_array(F.collect_list("shingle")).alias("sorted"))
-    sketches = stored(sizes.select("item_id", "n_shingles", _by_size(2).alias("needed"),
+    all_kept = F.col("n_shingles") <= _by_size(1)
+    needed = F.when(all_kept, F.ceil(F.col("n_shingles") * CONTAINMENT_PERCENT / 100).cast("int")).otherwise(_by_size(2))
+    sketches = stored(sizes.select("item_id", "n_shingles", needed.alias("needed"),
                                    F.explode(F.slice("sorted", F.lit(1), _by_size(1))).alias("shingle")), "sketches")
     docs = documents.select(F.col("doc_id").alias("id"), "text")
     hits = (_shingled(docs).join(broadcast_if_small(sketches), "shingle")
@@ -56,7 +59,7 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 def _by_size(value: int) -> Column:
     chosen = F.lit(SIZE_CLASSES[-1][value])
     for row in reversed(SIZE_CLASSES[:-1]):
-        chosen = F.when(F.col("n_shingles") <= row[0], F.least(F.lit(row[value]), F.col("n_shingles"))).otherwise(chosen)
+        chosen = F.when(F.col("n_shingles") <= row[0], F.lit(row[value])).otherwise(chosen)
     return chosen.cast("int")
 
 

@@ -230,6 +230,15 @@ def test_benchmark_items_are_found_in_long_documents(spark, documents):
     assert left.columns == documents.columns and left.count() == documents.count() - 2
 
 
+def test_short_benchmark_items_are_found_with_one_end_word_changed(spark):
+    items = [(size, prose(size)) for size in range(5, 25)]
+    texts = [(2 * size + last, f"{prose(30)} {' '.join(words)} {prose(30)}") for size, item in items for last in (0, 1)
+             for words in [["changed", *item.split()[1:]] if not last else [*item.split()[:-1], "changed"]]]
+    found = decontamination.contaminated(spark.createDataFrame(texts, "doc_id bigint, text string"),
+                                         spark.createDataFrame(items, "item_id bigint, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(2 * size + last, size) for size in range(8, 25) for last in (0, 1)}
+
+
 def test_secrets_by_pattern_and_by_character_model(spark, documents):
     made = "qZ7xR2mW9kLp4TfV8sNd3Hb6"
     text = f'é password = "hunter22" token=abc and {"0f" * 12} then AKIA{"Q" * 16} or {made} thoroughlyordinaryword'
