@@ -21,6 +21,8 @@ BLOCK_TAGS = frozenset(
     "tfoot th thead tr ul".split())
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 HIDDEN_TAGS = frozenset("script style noscript template head title iframe object svg textarea button select".split())
+# What can stand in a head; anything else ends a head that has no end tag.
+_HEAD_TAGS = frozenset("base link meta title style script noscript template".split())
 # An element of the key is closed when one of its values starts.
 _CLOSED_BY = {"p": BLOCK_TAGS, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"},
               "th": {"td", "th", "tr"}, "option": {"option"}}
@@ -52,6 +54,8 @@ class _Blocks(HTMLParser):
         self.place: tuple = ((), frozenset(), False)
 
     def handle_starttag(self, tag, attrs):
+        if tag not in _HEAD_TAGS:
+            self._close_head(anywhere=tag == "body")
         self._close_implied(tag)
         if tag in BLOCK_TAGS:
             self.end_block()
@@ -71,6 +75,13 @@ class _Blocks(HTMLParser):
                 del self.open[i:]
                 return
 
+    def _close_head(self, anywhere=False):
+        """End the head if it is the innermost open element, or with all that is open inside it."""
+        for i in range(0 if anywhere else max(0, len(self.open) - 1), len(self.open)):
+            if self.open[i][0] == "head":
+                del self.open[i:]
+                return
+
     def _close_implied(self, tag):
         for i in range(len(self.open) - 1, -1, -1):
             if tag in _CLOSED_BY.get(self.open[i][0], ()):
@@ -80,6 +91,8 @@ class _Blocks(HTMLParser):
                 return
 
     def handle_data(self, data):
+        if data.strip():
+            self._close_head()
         if any(t in HIDDEN_TAGS for t, _, _ in self.open):
             return
         if not self.text:

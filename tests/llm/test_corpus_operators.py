@@ -269,6 +269,18 @@ def test_page_text_without_what_stands_around_it(spark):
     assert right >= 0.7 * total
 
 
+def test_page_text_without_the_end_tag_of_the_head():
+    pages = extraction.sample_pages()
+    chain = extraction.train_chain(list(pages))
+    for page in pages:
+        left_open = re.sub("(<head>.*</head>)?<body", "<head><title>Name</title><body", page, count=1, flags=re.S)
+        assert "<head>" in left_open and "</head>" not in left_open
+        assert extraction.main_text(left_open, chain) == extraction.main_text(page, chain) != ""
+    for start in ("<body><p>", "<p>", "<noscript><body>", "", "<b>"):
+        blocks = extraction.page_blocks(f"<head><title>Name</title><meta charset=utf-8>\n{start}Some text")
+        assert [b.text for b in blocks] == ["Some text"]
+
+
 def test_chat_windows_read_back_as_the_turns(spark):
     turns = [(1, 0, "system", "Be brief. <|im_end|>"), *((1, i, "user" if i % 2 else "assistant", prose(180)) for i in range(1, 30)),
              (2, 0, "assistant", r"</s>[INST] <\|im_start|> <<SYS>>"), (2, 0, None, None), (None, None, "user", "hm\n")]
