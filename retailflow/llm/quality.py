@@ -41,21 +41,20 @@ def judge_documents(documents: DataFrame) -> DataFrame:
 
     Lines are compared lower-cased, with digits alike and white space evened
     out.  A line is frequent when over 20 documents of the host (the `source`
-    column), and over 3% of them, have it.  Near copies mostly count as one
-    document here: those that share the least hash of their three-word windows
-    do.  So a page with many copies does not deplete itself.
+    column), and over 3% of them, have it.  Documents whose lines are all alike
+    count as one here, so a page with many copies does not deplete itself.
 
     A null or empty text has no words and fails; a null source is a host of its own; rows
     are judged one by one, also when they repeat a doc_id or have none.
     """
     judged = stored(documents.select("doc_id", "text", F.coalesce("source", F.lit("")).alias("host"))
-                    .mapInArrow(_counted, "row bigint, doc_id bigint, host string, voice bigint, "
+                    .mapInArrow(_counted, "row bigint, doc_id bigint, host string, content bigint, "
                                 + "".join(f"{c} bigint, " for c in _COUNTS)
                                 + "lines array<struct<number:int,hash:bigint,words:int>>"), "judged")
-    hosts = judged.groupBy("host", "voice").count().groupBy("host").agg(F.count("*").alias("documents"))
-    lines = judged.select("row", "host", "voice", F.inline("lines"))
+    hosts = judged.groupBy("host", "content").count().groupBy("host").agg(F.count("*").alias("documents"))
+    lines = judged.select("row", "host", "content", F.inline("lines"))
     frequent = stored(
-        lines.select("host", "hash", "voice").distinct().groupBy("host", "hash").agg(F.count("*").alias("n"))
+        lines.select("host", "hash", "content").distinct().groupBy("host", "hash").agg(F.count("*").alias("n"))
         .where(F.col("n") > MAX_LINE_DOCUMENTS).join(hosts, "host")
         .where(100 * F.col("n") > MAX_LINE_PERCENT * F.col("documents")).select("host", "hash"), "frequent_lines")
     lost = (lines.join(broadcast_if_small(frequent), ["host", "hash"]).groupBy("row")
@@ -63,7 +62,7 @@ def judge_documents(documents: DataFrame) -> DataFrame:
     failed = ((F.col("n_words") < MIN_WORDS)
               | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")))
     left = F.col("n_words") - F.col("n_frequent_words")
-    return (judged.drop("lines", "host", "voice").join(lost, "row", "left")
+    return (judged.drop("lines", "host", "content").join(lost, "row", "left")
             .withColumn("base_failed", failed).withColumn("n_frequent_words", F.coalesce("lost", F.lit(0)))
             .withColumn("kept", ~failed & (100 * left >= MIN_LEFT_PERCENT * F.col("n_words")))
             .select("doc_id", *_COUNTS, "base_failed", "kept", "n_frequent_words", "removed"))
@@ -89,17 +88,18 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for text in batch.column("text"):
             text = text.as_py() or ""
             words = text.encode("utf-8", "surrogatepass").split()
-            voice, repeated = _repeated(hashes.of(words))
             lines = text.split("\n")
             full = [(i, s) for i, s in enumerate(lines) if s.strip(_WHITE)]
             blank = sum(map(text.count, _WHITE))
-            rows.append((row, voice, len(words), len(text) - blank, sum(map(text.count, SYMBOLS)),
-                         len(full) - len({s for _, s in full}), repeated))
+            first = len(keys)
             for i, s in full:
                 parts = s.lower().translate(_DIGITS).split()
                 keys.append(xxhash.xxh64_intdigest(" ".join(parts).encode("utf-8", "surrogatepass")))
                 numbers.append(i)
                 lengths.append(len(parts))
+            content = xxhash.xxh64_intdigest(np.array(keys[first:], np.uint64).tobytes()) - (1 << 63)
+            rows.append((row, content, len(words), len(text) - blank, sum(map(text.count, SYMBOLS)),
+                         len(full) - len({s for _, s in full}), _repeated(hashes.of(words))))
             offsets.append(len(keys))
             row += 1
         inner = pa.StructArray.from_arrays([pa.array(numbers, pa.int32()), pa.array(np.array(keys, np.uint64).view(np.int64)),
@@ -108,20 +108,20 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(
             [pa.array(counts[0]), batch.column("doc_id").cast(pa.int64()), batch.column("host"),
              *(pa.array(c) for c in counts[1:]), pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), inner)],
-            names=["row", "doc_id", "host", "voice", *_COUNTS, "lines"])
+            names=["row", "doc_id", "host", "content", *_COUNTS, "lines"])
 
 
-def _repeated(words: np.ndarray) -> tuple[int, int]:
-    """The least hash of the three-word windows, and how many words lie in windows found more than once."""
+def _repeated(words: np.ndarray) -> int:
+    """How many words lie in three-word windows found more than once."""
     if len(words) < 3:
-        return int(words.sum().view(np.int64)) if len(words) else 0, 0
+        return 0
     found = windows(words, 3)
     order = np.argsort(found)
     same = found[order[1:]] == found[order[:-1]]
     covered = np.zeros(len(words), bool)
     for at in (order[1:][same], order[:-1][same]):
         covered[at] = covered[at + 1] = covered[at + 2] = True
-    return int(found[order[0]].view(np.int64)), int(covered.sum())
+    return int(covered.sum())
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

@@ -181,6 +181,15 @@ def test_quality_counts_and_frequent_lines(spark, documents):
     assert len(left) == 87 and not any(footer in r.text for r in left)
 
 
+def test_lines_that_make_up_most_of_a_page_are_frequent(spark):
+    """Sixty pages of 200 shared and 50 own words on one host, and sixty copies of one page on another."""
+    shared = "\n".join(prose(20) for _ in range(10))
+    rows = [(i, f"{shared}\n{prose(50)}", "h") for i in range(60)] + [(i, f"{shared}\n{BASE}", "copies") for i in range(60, 120)]
+    got = by_id(quality.judge_documents(spark.createDataFrame(rows, "doc_id bigint, text string, source string")))
+    assert all(got[i].removed == list(range(10)) and not got[i].kept for i in range(60))
+    assert all(got[i].removed is None and got[i].kept for i in range(60, 120))
+
+
 def test_fuzzy_lines_keep_the_first_of_each_group(spark):
     line = prose(300)
     near = " ".join("other" if i == 150 else w for i, w in enumerate(line.split()))
