@@ -26,7 +26,7 @@ _LOW = (1 << _BITS) - 1
 # A hash table with more phrases is split by their second word.
 _BURST = 4096
 # Phrases that one task holds before it hands them on.
-_HELD = 1_000_000
+_HELD = 250_000
 # Words of a text that are counted before the trie's size is looked at.
 _STEP = 100_000
 # Partitions that the phrases with the same first two words are spread over.
@@ -82,7 +82,7 @@ def _phrase_counts(documents: DataFrame) -> DataFrame:
     slices = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     runs = documents.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.col("text").cast("binary").alias("text")).mapInArrow(
         lambda batches: _runs(batches, slices), "lang string, slice int, phrases binary, counts array<int>")
-    return (runs.repartition("slice")
+    return (runs.repartition(slices, "slice")
             .select("lang", "slice", "counts", F.posexplode(F.split(F.col("phrases").cast("string"), "\n")).alias("i", "phrase"))
             .groupBy("slice", "lang", "phrase").agg(F.sum(F.col("counts")[F.col("i")]).alias("a")).drop("slice"))
 

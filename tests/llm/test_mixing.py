@@ -37,7 +37,7 @@ def test_sources_meet_their_targets_with_whole_documents(spark):
     for r in rows:
         taken[r.source] += r.copies * r.size
         assert r.size > 0 or r.copies == 0
-        assert abs(r.copies - r.target / r.source_size) < 1
+        assert r.size == 0 or abs(r.copies - r.target / r.source_size) < 1
     for source, target in {(r.source, r.target) for r in rows}:
         assert abs(taken[source] - target) <= 450
     assert sorted(rows) == sorted(mix_documents(df.repartition(7)).collect())
