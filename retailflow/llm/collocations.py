@@ -29,6 +29,9 @@ _BURST = 4096
 _HELD = 250_000
 # Words of a text that are counted before the trie's size is looked at.
 _STEP = 100_000
+# Text for each partition that merges phrases, so that their counts fit into memory; beyond so many partitions they spill.
+_SLICE_BYTES = 2_000_000
+_MOST_SLICES = 50_000
 # Partitions that the phrases with the same first two words are spread over.
 _SPREAD = 16
 
@@ -79,7 +82,8 @@ def _phrase_counts(documents: DataFrame) -> DataFrame:
     that phrases with the same first two words meet in.  As such a
     prefix can be very frequent, its third words are spread over some partitions.
     """
-    slices = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    size = documents.agg(F.sum(F.octet_length("text").cast("bigint"))).first()[0] or 0
+    slices = min(_MOST_SLICES, 1 + size // _SLICE_BYTES)
     runs = documents.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.col("text").cast("binary").alias("text")).mapInArrow(
         lambda batches: _runs(batches, slices), "lang string, slice int, phrases binary, counts array<int>")
     return (runs.repartition(slices, "slice")
