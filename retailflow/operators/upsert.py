@@ -53,17 +53,17 @@ def collapse(df: DataFrame, keys: list[str] = SALE_KEY, rank: list[str] = (),
 
 def merge(target: DataFrame | None, source: DataFrame, keys: list[str] = SALE_KEY,
           rank: list[str] = ("_source_file",), identity: list[str] = ("_source_file", "_ingested_at"),
-          on_duplicate: str = "keep_first", keep_newest: bool = False) -> DataFrame:
+          on_duplicate: str = "keep_first", keep_newest: bool = False, collapsed: bool = False) -> DataFrame:
     """Upsert `source` into `target` on `keys`: replace on match, insert otherwise.
 
     With keep_newest a matching target row stays when it ranks above the source
     row, so the result does not depend on the order in which sources are applied.
 
     Nothing is deleted.  The source is first collapsed to one row per key by
-    `rank`.  NULL-key source rows are added once each, after dropping target
+    `rank`, unless it is `collapsed` already.  NULL-key source rows are added once each, after dropping target
     NULL-key rows with the same `identity`.
     """
-    src = collapse(source, keys, list(rank), on_duplicate)
+    src = source if collapsed else collapse(source, keys, list(rank), on_duplicate)
     if target is None:
         return src
     src_keyed, src_null = split_null_keys(src, keys)

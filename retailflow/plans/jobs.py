@@ -176,10 +176,8 @@ def unify(inputs: RetailInputs, wh: Warehouse) -> DataFrame:
         lines = raw.join(broadcast_if_small(stores), "store_id", "left")
         frames.append(harmonize(lines, lang, catalog if lang == "en" else None).select(*UNIFIED_COLUMNS))
     source = frames[0].unionByName(frames[1])
-    if restate and current is not None:
-        # Restating replaces every key; rows of months no longer present go too.
-        wh.overwrite("unified", wh.spark.createDataFrame([], UNIFIED_SCHEMA).withColumn("_month", F.lit(None).cast("string")))
-    out = wh.upsert("unified", source, UNIFIED_SCHEMA, UNIFIED_RANK)
+    store = wh.replace_keyed if restate else wh.upsert
+    out = store("unified", source, UNIFIED_SCHEMA, UNIFIED_RANK)
     wh.overwrite("state/unified_batches", committed)
     wh.overwrite("state/catalogue", wh.spark.createDataFrame([tuple(fp)], state_schema))
     return out

@@ -27,6 +27,7 @@ atomic across months; staging is kept, so a failed publish can be retried.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 from pyspark.errors import AnalysisException
@@ -34,7 +35,7 @@ from pyspark.errors import AnalysisException
 from retailflow.functions import month_bucket
 from retailflow.model import FACT_SCHEMA, FEED_COLUMNS, LEDGER_SCHEMA, SALE_KEY, UNIFIED_SCHEMA
 from retailflow.operators.joins import broadcast_if_small
-from retailflow.operators.upsert import merge
+from retailflow.operators.upsert import change_feed, collapse, merge, split_null_keys
 
 MONTH = "_month"
 
@@ -136,40 +137,86 @@ class Warehouse:
                changes: tuple[str, int] | None = None, keep_newest: bool = False) -> DataFrame:
         """Merge `source` into keyed table `name`, rewriting only the touched months.
 
-        The touched months are the distinct sale months of the source (bounded
-        by the calendar, so they are listed on the driver); only those
-        partitions of the target are read, merged, staged and replaced.
+        The source is collapsed and stored once; a new table is written directly.
+        Only the months that the source touches are read, merged, staged and replaced.
         """
         columns = schema.fieldNames()
-        source = source.select(*columns)
-        months = [r[MONTH] for r in source.select(month_bucket("sale_date").alias(MONTH))
-                  .distinct().collect()]
-        target = self.keyed(name, schema)
-        if target is not None:
-            named = [m for m in months if m is not None]
-            touched = F.col(MONTH).isin(*named) if named else F.lit(False)
-            if None in months:
-                touched = touched | F.col(MONTH).isNull()
-            target = (self.spark.read.schema(self._keyed_schema(schema)).parquet(self.path(name))
-                      .where(touched).select(*columns))
-        merged = merge(target, source, keys, rank, on_duplicate=on_duplicate, keep_newest=keep_newest) \
-            .withColumn(MONTH, month_bucket("sale_date"))
-        staging = self.path("_staging", name, uuid.uuid4().hex)
-        merged.write.partitionBy(MONTH).parquet(staging)
+        source = collapse(source.select(*columns), keys, rank, on_duplicate)
+        if self.keyed(name, schema) is None:
+            source.withColumn(MONTH, month_bucket("sale_date")).write.partitionBy(MONTH).parquet(self.path(name))
+            if changes is not None:
+                self._record_changes(self.spark.createDataFrame([], schema), self.keyed(name, schema), changes)
+            return self.keyed(name, schema)
+        source = self.overwrite(f"_staging/{name}_source/{uuid.uuid4().hex}", source)
+        months = self._months(source)
+        target = self._stored_months(name, schema, months)
+        merged = self._stage(name, schema, merge(target, source, keys, rank, keep_newest=keep_newest, collapsed=True))
         if changes is not None:
             # Before publishing, the touched target months are still intact:
             # record what the publish will change, once per commit version.
-            from retailflow.operators.upsert import change_feed
-            table, version = changes
-            before = target if target is not None else self.spark.createDataFrame([], schema)
-            after = self.spark.read.schema(self._keyed_schema(schema)).parquet(staging).drop(MONTH)
-            (change_feed(before, after).withColumn("_commit_version", F.lit(version).cast("long"))
-             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("_commit_version").parquet(self.path(table)))
-        (self.spark.read.schema(self._keyed_schema(schema)).parquet(staging).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy(MONTH).parquet(self.path(name)))
+            self._record_changes(target, merged.drop(MONTH), changes)
+        return self._publish(name, schema, merged, months)
+
+    def replace_keys(self, name: str, schema: T.StructType, gone: DataFrame, rows: DataFrame,
+                     null_keyed: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """Take the keys in `gone` out of keyed table `name` and put `rows` in their place.
+
+        Only the sale months of these keys are rewritten.  `null_keyed` chooses which
+        rows without a complete key stay in these months and in the month without a date.
+        """
+        gone, rows = (self.overwrite(f"_staging/{name}_{part}/{uuid.uuid4().hex}", df)
+                      for part, df in (("gone", gone.select(*SALE_KEY)), ("rows", rows.select(*schema.fieldNames()))))
+        months = sorted({*self._months(gone), *self._months(rows)} - {None}) + [None]
+        keyed, others = split_null_keys(self._stored_months(name, schema, months))
+        left = keyed.join(gone.distinct(), SALE_KEY, "left_anti").select(*schema.fieldNames())
+        return self._publish(name, schema, self._stage(name, schema, left.unionByName(null_keyed(others)).unionByName(rows)), months)
+
+    def replace_keyed(self, name: str, source: DataFrame, schema: T.StructType, rank: list[str]) -> DataFrame:
+        """Build keyed table `name` anew from `source`; readers see the old rows until the new ones are ready."""
+        if self.keyed(name, schema) is None:
+            return self.upsert(name, source, schema, rank)
+        old = self._read(self.path(name), self._keyed_schema(schema)).select(MONTH).distinct()
+        rows = self._stage(name, schema, collapse(source.select(*schema.fieldNames()), SALE_KEY, rank))
+        return self._publish(name, schema, rows, [r[MONTH] for r in old.collect()])
+
+    @staticmethod
+    def _months(rows: DataFrame) -> list[str | None]:
+        """The distinct sale months, bounded by the calendar."""
+        return [r[0] for r in rows.select(month_bucket("sale_date")).distinct().collect()]
+
+    def _stored_months(self, name: str, schema: T.StructType, months: list[str | None]) -> DataFrame:
+        named = [m for m in months if m is not None]
+        touched = F.col(MONTH).isin(*named) if named else F.lit(False)
+        if None in months:
+            touched = touched | F.col(MONTH).isNull()
+        return self._read(self.path(name), self._keyed_schema(schema)).where(touched).select(*schema.fieldNames())
+
+    def _stage(self, name: str, schema: T.StructType, rows: DataFrame) -> DataFrame:
+        staging = self.path("_staging", name, uuid.uuid4().hex)
+        rows.withColumn(MONTH, month_bucket("sale_date")).write.partitionBy(MONTH).parquet(staging)
+        return self.spark.read.schema(self._keyed_schema(schema)).parquet(staging)
+
+    def _publish(self, name: str, schema: T.StructType, staged: DataFrame, months: list[str | None]) -> DataFrame:
+        """Put staged rows in the place of the stored `months`.
+
+        Spark replaces only partitions that get rows.  If a month is left without
+        any, the whole table is staged and replaced.
+        """
+        emptied = {*months} - {r[0] for r in staged.select(MONTH).distinct().collect()}
+        stored = self._read(self.path(name), self._keyed_schema(schema))
+        mode = "dynamic"
+        if emptied and {r[0] for r in stored.select(MONTH).distinct().collect()} & emptied:
+            others = stored.where(~F.coalesce(MONTH, F.lit("")).isin(*[m or "" for m in months]))
+            staged, mode = self._stage(name, schema, others.drop(MONTH).unionByName(staged.drop(MONTH))), "static"
+        (staged.write.mode("overwrite").option("partitionOverwriteMode", mode).partitionBy(MONTH).parquet(self.path(name)))
         return self.keyed(name, schema)
 
+    def _record_changes(self, before: DataFrame, after: DataFrame, changes: tuple[str, int]) -> None:
+        table, version = changes
+        (change_feed(before, after).withColumn("_commit_version", F.lit(version).cast("long"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("_commit_version").parquet(self.path(table)))
+
     # ---- plain tables -------------------------------------------------------------------
     def overwrite(self, name: str, df: DataFrame) -> DataFrame:
         df.write.mode("overwrite").parquet(self.path(name))
