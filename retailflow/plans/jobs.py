@@ -11,18 +11,19 @@ stores in one distributed job per feed language rather than one job per store.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, functions as F
 
 from retailflow.model import (
-    FACT_SCHEMA, FEED_COLUMNS, FILE_IDENTITY, LEDGER_SCHEMA, UNIFIED_COLUMNS, UNIFIED_SCHEMA,
+    FACT_SCHEMA, FEED_COLUMNS, FILE_IDENTITY, UNIFIED_COLUMNS, UNIFIED_SCHEMA,
 )
 from retailflow.operators import kpis
 from retailflow.operators.facts import fact_rows
 from retailflow.operators.harmonize import files_with_stores, harmonize
 from retailflow.operators.joins import broadcast_if_small
 from retailflow.operators.upsert import change_feed
-from retailflow.plans.pipeline import UNIFIED_RANK
+from retailflow.plans.pipeline import UNIFIED_RANK, applied_files
 from retailflow.sources.catalogue import catalog_scan
 from retailflow.sources.inputs import RetailInputs
 from retailflow.sources.listing import pending_files, store_header
@@ -62,7 +63,7 @@ def pending_report(inputs: RetailInputs, wh: Warehouse, locations=("landing",),
             .drop("_expected"))
 
 
-def _batch_ids(loaded: DataFrame) -> DataFrame:
+def batch_ids(loaded: DataFrame) -> DataFrame:
     """One batch id per store, derived from the identities of the files it loads.
 
     The id is an order-independent hash of the file identities (partial
@@ -75,36 +76,59 @@ def _batch_ids(loaded: DataFrame) -> DataFrame:
             .select("store_id", F.abs(F.xxhash64("_x", "_n")).alias("batch_id")))
 
 
-def ingest(inputs: RetailInputs, wh: Warehouse, run_at: dt.datetime, locations=("landing",),
-           store_ids: list[str] | None = None, use_given_ledger: bool = True,
-           stop_before_ledger: bool = False) -> DataFrame:
-    """Load every pending file of the chosen stores once; return the per-file report.
+def write_pending(inputs: RetailInputs, wh: Warehouse, run_at: dt.datetime, locations=("landing",),
+                  store_ids: list[str] | None = None, use_given_ledger: bool = True,
+                  in_arrival_order: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Write the raw rows of every pending file; return (file report, files to record in the ledger).
 
-    Report columns: store_id, path, status ('loaded'/'rejected'), lines (raw
-    rows written for the file, 0 when rejected), reason.  Raw rows carry the
-    six source values as text, _ingested_at (one time for the run),
-    _source_file (the file's path) and store_id.  Ledger entries are written
-    after the raw rows; `stop_before_ledger` simulates a run that stops in
-    between.  Rejected files are stored with their reasons under
-    rejected_files/<run time>.
+    Until the files are recorded nothing is visible, and a retry rewrites the same partitions.
+    Rejected files are stored with their reasons in `rejected_files`, one partition a run.
     """
     report = pending_report(inputs, wh, locations, store_ids, use_given_ledger)
-    wh.overwrite(f"rejected_files/{run_at:%Y%m%dT%H%M%S%f}",
-                 report.where(F.col("status") == "rejected").select("store_id", "path", "reason"))
+    if in_arrival_order:
+        report = applied_files(report, run_at)
+    else:
+        report = report.withColumn("_ingested_at", _ts(run_at))
+    report = wh.snapshot("pending", report)
+    (report.where(F.col("status") == "rejected")
+     .select(*FILE_IDENTITY, "path", "header", "reason", "_ingested_at", F.lit(f"{run_at:%Y%m%dT%H%M%S%f}").alias("run"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run").parquet(wh.path("rejected_files")))
     loaded = report.where(F.col("status") == "loaded")
-    loaded = loaded.join(_batch_ids(loaded), "store_id")
-    loaded = wh.snapshot("pending", loaded)
+    loaded = wh.snapshot("loaded", loaded.join(batch_ids(loaded), "store_id"))
+    write_files(inputs, wh, loaded)
+    return report, loaded
+
+
+def write_files(inputs: RetailInputs, wh: Warehouse, loaded: DataFrame) -> None:
+    """Write the raw rows of `loaded` (path, store_id, feed_language, batch_id, _ingested_at)."""
     for lang in LANGUAGES:
         wh.ensure_raw(lang)
-        files = loaded.where(F.col("feed_language") == lang).select("path", "store_id", "batch_id")
+        files = loaded.where(F.col("feed_language") == lang).select("path", "store_id", "batch_id", "_ingested_at")
+        if not files.head(1):
+            continue
         rows = inputs.feed(lang).join(broadcast_if_small(files), "path")
-        rows = rows.select(*FEED_COLUMNS[lang], _ts(run_at).alias("_ingested_at"),
-                           F.col("path").alias("_source_file"), "store_id",
-                           F.col("batch_id").alias("_batch_id"))
-        wh.write_raw(lang, rows)
-    if not stop_before_ledger:
-        wh.append_ledger(loaded.select(*FILE_IDENTITY, "batch_id",
-                                       F.lit(run_at).cast("timestamp_ntz").alias("loaded_at"), "path"))
+        wh.write_raw(lang, rows.select(*FEED_COLUMNS[lang], "_ingested_at", F.col("path").alias("_source_file"), "store_id",
+                                       F.col("batch_id").alias("_batch_id")))
+
+
+def record_files(wh: Warehouse, loaded: DataFrame, run_at: dt.datetime) -> None:
+    """Enter loaded files in the ledger, which makes their raw rows visible."""
+    wh.append_ledger(loaded.select(*FILE_IDENTITY, "batch_id", F.lit(run_at).cast("timestamp_ntz").alias("loaded_at"), "path"))
+
+
+def ingest(inputs: RetailInputs, wh: Warehouse, run_at: dt.datetime, locations=("landing",),
+           store_ids: list[str] | None = None, use_given_ledger: bool = True,
+           in_arrival_order: bool = False) -> DataFrame:
+    """Load every pending file of the chosen stores once; return the per-file report.
+
+    Report columns: store_id, path, status ('loaded'/'rejected'), lines (raw
+    rows written for the file, 0 when rejected), reason.  Raw rows carry the
+    six source values as text, _ingested_at, _source_file (the file's path) and
+    store_id.  _ingested_at is one time for the run; with `in_arrival_order` it
+    grows with each file's arrival, so that later files win sale keys.
+    """
+    report, loaded = write_pending(inputs, wh, run_at, locations, store_ids, use_given_ledger, in_arrival_order)
+    record_files(wh, loaded, run_at)
     written = raw_lines_per_file(wh, loaded.select("store_id", F.col("batch_id").alias("_batch_id")).distinct())
     return (report.join(written, "path", "left")
             .select("store_id", "path", "status",
@@ -147,13 +171,22 @@ def _fingerprint(df: DataFrame) -> DataFrame:
                   F.coalesce(F.bit_xor(F.xxhash64(*df.columns)), F.lit(0)).alias("digest"))
 
 
-def unify(inputs: RetailInputs, wh: Warehouse) -> DataFrame:
+def harmonized_raw(inputs: RetailInputs, raw: list[tuple[str, DataFrame]], catalog: DataFrame) -> DataFrame:
+    """Stored raw rows of each feed language as rows of the unified table, nothing removed."""
+    stores = files_with_stores(inputs.boutiques.select("store_id"), inputs.boutiques)
+    frames = [harmonize(rows.join(broadcast_if_small(stores), "store_id", "left"), lang, catalog if lang == "en" else None)
+              .select(*UNIFIED_COLUMNS) for lang, rows in raw]
+    return reduce(DataFrame.unionByName, frames)
+
+
+def unify(inputs: RetailInputs, wh: Warehouse, keep_newest: bool = False) -> DataFrame:
     """Upsert newly committed raw batches into the unified table.
 
     When the catalogue differs from the one used last time (or on the first
     run), every committed raw row is harmonised again, so a catalogue edit
     restates history.  Within the source, rows of one key are ranked by
-    _ingested_at, then _source_file, then the other columns, descending.
+    _ingested_at, then _source_file, then the other columns, descending.  New
+    batches replace stored rows, unless `keep_newest` ranks them together.
     """
     catalog = catalog_scan(inputs.catalogue)
     fp = _fingerprint(catalog).collect()[0]
@@ -169,15 +202,11 @@ def unify(inputs: RetailInputs, wh: Warehouse) -> DataFrame:
     new_batches = wh.snapshot("batches", new_batches)
     if not restate and new_batches.limit(1).count() == 0:
         return current
-    stores = files_with_stores(inputs.boutiques.select("store_id"), inputs.boutiques)
-    frames = []
-    for lang in LANGUAGES:
-        raw = wh.raw(lang, new_batches)
-        lines = raw.join(broadcast_if_small(stores), "store_id", "left")
-        frames.append(harmonize(lines, lang, catalog if lang == "en" else None).select(*UNIFIED_COLUMNS))
-    source = frames[0].unionByName(frames[1])
-    store = wh.replace_keyed if restate else wh.upsert
-    out = store("unified", source, UNIFIED_SCHEMA, UNIFIED_RANK)
+    source = harmonized_raw(inputs, [(lang, wh.raw(lang, new_batches)) for lang in LANGUAGES], catalog)
+    if restate:
+        out = wh.replace_keyed("unified", source, UNIFIED_SCHEMA, UNIFIED_RANK)
+    else:
+        out = wh.upsert("unified", source, UNIFIED_SCHEMA, UNIFIED_RANK, keep_newest=keep_newest)
     wh.overwrite("state/unified_batches", committed)
     wh.overwrite("state/catalogue", wh.spark.createDataFrame([tuple(fp)], state_schema))
     return out
@@ -218,10 +247,10 @@ def kpi(wh: Warehouse, name: str) -> DataFrame:
 # ---- whole runs -----------------------------------------------------------------------------
 
 def run_job(inputs: RetailInputs, wh: Warehouse, run_at: dt.datetime, locations=("landing",),
-            use_given_ledger: bool = True) -> DataFrame:
+            use_given_ledger: bool = True, in_arrival_order: bool = False) -> DataFrame:
     """ingest -> unify -> publish; returns the ingest report."""
-    report = wh.snapshot("ingest_report", ingest(inputs, wh, run_at, locations,
-                                                 use_given_ledger=use_given_ledger))
+    report = wh.snapshot("ingest_report", ingest(inputs, wh, run_at, locations, use_given_ledger=use_given_ledger,
+                                                 in_arrival_order=in_arrival_order))
     unify(inputs, wh)
     publish(inputs, wh, run_at)
     return report
@@ -266,7 +295,7 @@ def resume_after_stop(inputs: RetailInputs, wh: Warehouse, run_at: dt.datetime)
 
     Returns store_id, path, lines: committed raw rows per loaded file.
     """
-    ingest(inputs, wh, run_at, stop_before_ledger=True)
+    write_pending(inputs, wh, run_at)
     ingest(inputs, wh, run_at + dt.timedelta(minutes=5))
     loaded = wh.ledger().select("store_id", "path").distinct()
     return loaded.join(raw_lines_per_file(wh), "path", "left").select(

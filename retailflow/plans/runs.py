@@ -14,11 +14,10 @@ from retailflow.model import BUSINESS_COLUMNS, FEED_COLUMNS, SALE_KEY, UNIFIED_C
 from retailflow.operators.approx import audit_sample
 from retailflow.operators.facts import fact_rows
 from retailflow.operators.upsert import split_null_keys
-from retailflow.plans import jobs, pipeline
+from retailflow.plans import jobs, pipeline, repairs
 from retailflow.plans.queries import _batch, _now, RESTATED_CURRENCY, RESTATED_RATE
 from retailflow.session import fresh_root
 from retailflow.sources.inputs import RetailInputs, read_inputs
-from retailflow.sources.listing import csv_files
 from retailflow.sources.rates import rates_table, with_rate
 from retailflow.sources.warehouse import Warehouse
 
@@ -89,19 +88,43 @@ def resume_after_stop_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def replay_archive_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Rebuild everything from history; landing copies win name clashes."""
+    """Load the pending files, then rebuild everything from history; landing copies win name clashes."""
     inp, wh, run = _setup(spark, folder, "replay")
-    csv = csv_files(inp.landing_files)
-    landing = csv.where(F.col("location") == "landing")
-    archive = (csv.where(F.col("location") == "archive")
-               .join(landing.select("store_id", "file_name"), ["store_id", "file_name"], "left_anti"))
-    files = landing.unionByName(archive)
-    report = jobs.run_job(inp.with_(landing_files=files), wh, run, ("landing", "archive"),
-                          use_given_ledger=False)
-    return (report.join(files.select("path", "file_name", "location"), "path")
+    jobs.run_job(inp, wh, run)
+    report = repairs.rebuild(inp, wh, run + dt.timedelta(hours=1))
+    return (report.join(repairs.replay_files(inp.landing_files).select("path", "file_name", "location"), "path")
             .select("store_id", "file_name", "path", "location", "lines"))
 
 
+def rebuild_used_environment_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Replace the tables of a full environment; monthly store revenue afterwards."""
+    inp, wh, run = _setup(spark, folder, "rebuild")
+    jobs.end_to_end(inp, wh, run)
+    repairs.rebuild(inp, wh, run + dt.timedelta(hours=1))
+    return jobs.kpi(wh, "monthly_store_revenue")
+
+
+def _loaded_in_order(spark: SparkSession, folder: str, name: str) -> tuple[RetailInputs, Warehouse, dt.datetime]:
+    """A fresh environment with every accepted file of both locations applied in arrival order."""
+    inp, wh, run = _setup(spark, folder, name)
+    jobs.run_job(inp, wh, run, ("landing", "archive"), use_given_ledger=False, in_arrival_order=True)
+    return inp, wh, run + dt.timedelta(hours=1)
+
+
+def withdraw_redeliveries_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Take files that were sent again under an archived name out of all tables; the sales this changes."""
+    inp, wh, run = _loaded_in_order(spark, folder, "withdraw")
+    return repairs.withdraw(inp, wh, repairs.redelivered_files(inp.landing_files), run)
+
+
+def recover_rejected_files_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Load files rejected for the form of their header; revenue before and after."""
+    inp, wh, run = _loaded_in_order(spark, folder, "recover")
+    before = wh.snapshot("fact_before", wh.fact())
+    repairs.recover(inp, wh, run)
+    return repairs.revenue_gained(before, wh.fact())
+
+
 def month_batch_upsert_job(spark: SparkSession, folder: str, month: str = BATCH_MONTH) -> DataFrame:
     """Upsert one arrival month's files as one batch onto the table of everything earlier."""
     inp, wh, run = _setup(spark, folder, "month_batch")
@@ -126,13 +149,12 @@ def fact_upsert_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def translation_restatement_job(spark: SparkSession, folder: str) -> DataFrame:
     """Edit one catalogue translation, rerun with no new file; product quantities after."""
-    inp, wh, run = _setup(spark, folder, "translation")
-    jobs.end_to_end(inp, wh, run)
+    inp, wh, run = _loaded_in_order(spark, folder, "translation")
     cat = inp.catalogue
     hit = (F.col("Nom_Produit_Anglais") == EDITED_KEY[0]) & (F.col("Categorie_Anglais") == EDITED_KEY[1])
     edited = cat.withColumn("Nom_Produit_Francais",
                             F.when(hit, F.lit(EDITED_NAME)).otherwise(F.col("Nom_Produit_Francais")))
-    jobs.run_job(inp.with_(catalogue=edited), wh, run + dt.timedelta(hours=1), ("landing", "archive"),
+    jobs.run_job(inp.with_(catalogue=edited), wh, run, ("landing", "archive"),
                  use_given_ledger=False)
     return jobs.kpi(wh, "products_by_quantity")
 

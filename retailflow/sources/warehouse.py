@@ -9,6 +9,7 @@ Layout under one root folder (local, HDFS or object store):
   fact/_month=<yyyy-MM>/                        sale month (NULL month too)
   kpi/<name>/                                   fully replaced on each run
   state/<name>/                                 fingerprints of inputs used
+  rejected_files/run=<time>/                    files not loaded, with the reason
   _staging/<table>/<run>/                       merged rows before publishing
 
 Loading each file once: a batch's raw rows are written to their own
@@ -34,6 +35,7 @@ from pyspark.errors import AnalysisException
 
 from retailflow.functions import month_bucket
 from retailflow.model import FACT_SCHEMA, FEED_COLUMNS, LEDGER_SCHEMA, SALE_KEY, UNIFIED_SCHEMA
+from retailflow.operators.kpis import KPI_TABLES
 from retailflow.operators.joins import broadcast_if_small
 from retailflow.operators.upsert import change_feed, collapse, merge, split_null_keys
 
@@ -55,7 +57,7 @@ class Warehouse:
     def path(self, *parts: str) -> str:
         return "/".join([self.root, *parts])
 
-    def _read(self, path: str, schema: T.StructType) -> DataFrame | None:
+    def _read(self, path: str, schema: T.StructType | str) -> DataFrame | None:
         try:
             return self.spark.read.schema(schema).parquet(path)
         except AnalysisException as e:
@@ -83,10 +85,10 @@ class Warehouse:
             (self.spark.createDataFrame([], self.raw_schema(language)).write
              .partitionBy("store_id", "_batch_id").mode("append").parquet(self.path("raw", language)))
 
-    def create_raw(self, language: str, store_id: str) -> None:
+    def create_raw(self, language: str, store_id: str, batch_id: int = 0) -> None:
         """Store an empty batch that holds the raw columns of one store's feed."""
         rows = self.spark.createDataFrame([], self.raw_schema(language)).drop("store_id", "_batch_id")
-        rows.write.mode("overwrite").parquet(self.path("raw", language, f"store_id={store_id}", "_batch_id=0"))
+        rows.write.mode("overwrite").parquet(self.path("raw", language, f"store_id={store_id}", f"_batch_id={batch_id}"))
 
     def write_raw(self, language: str, rows: DataFrame) -> None:
         """Write raw rows (with store_id and _batch_id) into their batch partitions.
@@ -98,6 +100,17 @@ class Warehouse:
          .mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("store_id", "_batch_id").parquet(self.path("raw", language)))
 
+    def rewrite_raw(self, language: str, rows: DataFrame, batches: DataFrame) -> None:
+        """Replace the raw rows of whole `batches` (store_id, _batch_id) of a feed language."""
+        staged = self.overwrite(f"_staging/raw_{language}/{uuid.uuid4().hex}", rows)
+        self.write_raw(language, staged)
+        raw = self._read_or_empty(self.path("raw", language), self.raw_schema(language))
+        batch = ["store_id", "_batch_id"]
+        emptied = (raw.join(broadcast_if_small(batches), batch, "left_semi").select(*batch).distinct()
+                   .join(staged.select(*batch).distinct(), batch, "left_anti"))
+        for row in emptied.collect():  # at most one entry per store and batch
+            self.create_raw(language, row["store_id"], row["_batch_id"])
+
     def ledger(self) -> DataFrame:
         schema = _with_field(LEDGER_SCHEMA, T.StructField("path", T.StringType()))
         return self._read_or_empty(self.path("ledger"), schema)
@@ -117,6 +130,9 @@ class Warehouse:
         return rows.join(broadcast_if_small(committed), ["store_id", "_batch_id"], "left_semi")
 
     # ---- keyed tables ---------------------------------------------------------------
+    rejected_schema = ("store_id string, file_name string, size_bytes bigint, modified_at timestamp_ntz, path string, "
+                       "header string, reason string, _ingested_at timestamp, run string")
+
     @staticmethod
     def _keyed_schema(schema: T.StructType) -> T.StructType:
         return _with_field(schema, T.StructField(MONTH, T.StringType()))
@@ -217,6 +233,21 @@ class Warehouse:
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("_commit_version").parquet(self.path(table)))
 
+    # ---- whole environments -------------------------------------------------------------
+    def replace_all(self, new: Warehouse) -> None:
+        """Put every table of `new` in the place of this environment's table; nothing old remains in them."""
+        partitions = {"ledger": ["batch_id"], "unified": [MONTH], "fact": [MONTH], "rejected_files": ["run"],
+                      "state/catalogue": [], "state/unified_batches": []}
+        partitions |= {f"raw/{language}": ["store_id", "_batch_id"] for language in FEED_COLUMNS}
+        partitions |= {f"kpi/{name}": [] for name in KPI_TABLES}
+        schemas = {"ledger": self.ledger().schema, "rejected_files": self.rejected_schema,
+                   "unified": self._keyed_schema(UNIFIED_SCHEMA), "fact": self._keyed_schema(FACT_SCHEMA)}
+        schemas |= {f"raw/{language}": self.raw_schema(language) for language in FEED_COLUMNS}
+        for name, columns in partitions.items():
+            reader = self.spark.read.schema(schemas[name]) if name in schemas else self.spark.read
+            (reader.parquet(new.path(name)).write.mode("overwrite").option("partitionOverwriteMode", "static")
+             .partitionBy(*columns).parquet(self.path(name)))
+
     # ---- plain tables -------------------------------------------------------------------
     def overwrite(self, name: str, df: DataFrame) -> DataFrame:
         df.write.mode("overwrite").parquet(self.path(name))
@@ -226,5 +257,5 @@ class Warehouse:
         """Materialise `df` under a fresh name so later writes cannot change it."""
         return self.overwrite(f"_snapshots/{name}/{uuid.uuid4().hex}", df)
 
-    def read(self, name: str, schema: T.StructType) -> DataFrame | None:
+    def read(self, name: str, schema: T.StructType | str) -> DataFrame | None:
         return self._read(self.path(name), schema)
