@@ -48,6 +48,64 @@ KPI_TABLES = {
     "products_by_quantity": products_by_quantity,
     "products_by_revenue": products_by_revenue,
 }
+
+# Key columns, summed fact column and value column of each KPI table.
+KPI_SHAPES = {
+    "monthly_revenue": (["year_month"], "amount_eur", "revenue_eur"),
+    "monthly_store_revenue": (["year_month", "store_name"], "amount_eur", "revenue_eur"),
+    "products_by_quantity": (["product_name"], "quantity", "total_quantity"),
+    "products_by_revenue": (["product_name"], "amount_eur", "revenue_eur"),
+}
+# Stored beside each value, so that changes can be applied to it: how many fact rows it has (_rows),
+# how many of them have an amount (_valued), and the last batch of files applied (_batch).
+KPI_COUNTS = ["_rows", "_valued", "_batch"]
+
+
+def stored_kpi(name: str, fact: DataFrame) -> DataFrame:
+    """A KPI table as it is stored, summed over all fact rows."""
+    return _summed(name, fact.withColumn("_sign", F.lit(1)), F.lit(None))
+
+
+def _summed(name: str, signed: DataFrame, batch: F.Column) -> DataFrame:
+    keys, amount, value = KPI_SHAPES[name]
+    kind = "bigint" if amount == "quantity" else REVENUE_TYPE
+    return signed.groupBy(*keys).agg(
+        F.sum(F.col(amount) * F.col("_sign")).cast(kind).alias(value), F.sum("_sign").alias("_rows"),
+        F.sum(F.when(F.col(amount).isNotNull(), F.col("_sign")).otherwise(0)).alias("_valued"),
+        F.first(batch).cast("bigint").alias("_batch"))
+
+
+def updated_kpi(name: str, stored: DataFrame, old: DataFrame, new: DataFrame, batch: int) -> DataFrame:
+    """The stored KPI table after fact rows `old` were replaced by `new`; a batch already applied changes nothing.
+
+    Only the changed fact rows are summed, not the history behind the table.
+    """
+    if stored.where(F.col("_batch") == batch).head(1):
+        return stored
+    keys, amount, value = KPI_SHAPES[name]
+    signed = old.select(*keys, amount, F.lit(-1).alias("_sign")).unionByName(new.select(*keys, amount, F.lit(1).alias("_sign")))
+    parts = stored.unionByName(_summed(name, signed, F.lit(batch)))
+    kept = parts.groupBy(*keys).agg(F.sum(value).cast(stored.schema[value].dataType).alias(value),
+                                    F.sum("_rows").alias("_rows"), F.sum("_valued").alias("_valued")).where("_rows > 0")
+    return kept.select(*keys, F.when(F.col("_valued") > 0, F.col(value)).alias(value), "_rows", "_valued",
+                       F.lit(batch).cast("bigint").alias("_batch"))
+
+
+def kpi_changes(name: str, before: DataFrame, after: DataFrame) -> DataFrame:
+    """KPI rows added, removed or given another value: kpi, year_month, store_name, product_name, change, both values."""
+    keys, _, value = KPI_SHAPES[name]
+    sides = [df.select(*keys, F.lit(side).alias("side"), F.col(value).cast(REVENUE_TYPE).alias("value"))
+             for side, df in ((0, before), (1, after))]
+    at = lambda side: F.max(F.when(F.col("side") == side, F.col("value")))
+    rows = sides[0].unionByName(sides[1]).groupBy(*keys).agg(
+        F.min("side").alias("_first"), F.max("side").alias("_last"), at(0).alias("value_before"), at(1).alias("value_after"))
+    change = (F.when(F.col("_first") == 1, "added").when(F.col("_last") == 0, "removed")
+              .when(~F.col("value_before").eqNullSafe(F.col("value_after")), "changed"))
+    column = lambda key: F.col(key) if key in keys else F.lit(None).cast("string").alias(key)
+    return rows.withColumn("change", change).where("change is not null").select(
+        F.lit(name).alias("kpi"), *map(column, ("year_month", "store_name", "product_name")), "change", "value_before", "value_after")
+
+
 def kpi_order(name: str) -> list:
     """Report order of a stored KPI table."""
     return {

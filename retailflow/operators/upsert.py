@@ -77,6 +77,14 @@ def merge(target: DataFrame | None, source: DataFrame, keys: list[str] = SALE_KE
     return kept.unionByName(src_keyed).unionByName(kept_null).unionByName(src_null)
 
 
+def replaced_rows(target: DataFrame, source: DataFrame, keys: list[str] = SALE_KEY,
+                  identity: list[str] = ("_source_file", "_ingested_at")) -> DataFrame:
+    """The rows of `target` that merging `source` takes out: same key, or same identity without a complete key."""
+    (rows, others), (new, new_others) = split_null_keys(target, keys), split_null_keys(source, keys)
+    return (rows.join(new.select(*keys), list(keys), "left_semi").select(*target.columns).unionByName(
+        others.join(new_others.select(*identity).distinct(), list(identity), "left_semi").select(*target.columns)))
+
+
 def change_feed(before: DataFrame, after: DataFrame, keys: list[str] = SALE_KEY,
                 ignore: list[str] = ("_ingested_at", "_source_file")) -> DataFrame:
     """Row-level changes from `before` to `after`, with `_change_type`.

@@ -22,7 +22,7 @@ from retailflow.operators import kpis
 from retailflow.operators.facts import fact_rows
 from retailflow.operators.harmonize import files_with_stores, harmonize
 from retailflow.operators.joins import broadcast_if_small
-from retailflow.operators.upsert import change_feed
+from retailflow.operators.upsert import change_feed, replaced_rows
 from retailflow.plans.pipeline import UNIFIED_RANK, applied_files
 from retailflow.sources.catalogue import catalog_scan
 from retailflow.sources.inputs import RetailInputs
@@ -233,14 +233,42 @@ def publish(inputs: RetailInputs, wh: Warehouse, run_at: dt.datetime,
         unified = wh.spark.createDataFrame([], UNIFIED_SCHEMA)
     facts = fact_rows(unified, rates, run_at)
     fact = wh.upsert("fact", facts, FACT_SCHEMA, ["_ingested_at", "_source_file"])
-    for name, build in kpis.KPI_TABLES.items():
-        wh.overwrite(f"kpi/{name}", build(fact))
+    write_kpis(wh, fact)
     return fact
 
 
+def write_kpis(wh: Warehouse, fact: DataFrame) -> None:
+    """Replace the four KPI tables by sums over the whole fact table."""
+    for name in kpis.KPI_TABLES:
+        wh.overwrite(f"kpi/{name}", kpis.stored_kpi(name, fact))
+
+
+def publish_files(inputs: RetailInputs, wh: Warehouse, loaded: DataFrame, run_at: dt.datetime) -> DataFrame:
+    """Bring the fact and KPI tables up to date with the unified rows that `loaded` files brought.
+
+    The KPI tables add what the new fact rows have and subtract what the rows had
+    that they replace, so history is not summed again.  The fact table is written
+    last: a run that stops and is started again finds the same differences, and KPI tables that
+    have them already stay as they are.  Rates must be those of the last publish.
+
+    `loaded` holds path, _ingested_at and the files' identity.  Returns the KPI rows that changed.
+    """
+    since, batch = loaded.agg(F.min("_ingested_at"), F.bit_xor(F.xxhash64(*FILE_IDENTITY))).first()
+    before = {name: wh.snapshot(f"kpi_{name}", wh.spark.read.parquet(wh.path("kpi", name))) for name in kpis.KPI_TABLES}
+    if since is not None:
+        files = broadcast_if_small(loaded.select(F.col("path").alias("_source_file")))
+        rows = wh.unified().where(F.col("_ingested_at") >= F.lit(since)).join(files, "_source_file", "left_semi")
+        new = wh.snapshot("new_facts", fact_rows(rows, rates_table(inputs.fx_rates), run_at))
+        old = wh.snapshot("old_facts", replaced_rows(wh.same_months("fact", FACT_SCHEMA, new), new))
+        for name, stored in before.items():
+            wh.overwrite(f"kpi/{name}", kpis.updated_kpi(name, stored, old, new, batch))
+        wh.upsert("fact", new, FACT_SCHEMA, UNIFIED_RANK)
+    return reduce(DataFrame.unionByName, [kpis.kpi_changes(name, stored, kpi(wh, name)) for name, stored in before.items()])
+
+
 def kpi(wh: Warehouse, name: str) -> DataFrame:
     """A stored KPI table in its report order (stored order is not guaranteed)."""
-    df = wh.spark.read.parquet(wh.path("kpi", name))
+    df = wh.spark.read.parquet(wh.path("kpi", name)).drop(*kpis.KPI_COUNTS)
     return df.orderBy(*kpis.kpi_order(name))
 
 

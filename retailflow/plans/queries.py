@@ -19,6 +19,7 @@ from retailflow.operators.forecast import demand_forecast
 from retailflow.operators.harmonize import (
     feed_lines, files_with_stores, harmonized_frame, lineage, lookup_catalogue,
 )
+from retailflow.operators.products import master_products
 from retailflow.operators.upsert import change_feed, merge
 from retailflow.plans import pipeline
 from retailflow.session import fresh_root
@@ -33,6 +34,12 @@ CHANGE_FEED_CUTOFF = dt.datetime(2026, 1, 1)
 RESTATED_CURRENCY, RESTATED_RATE = "USD", 0.95
 
 
+def master_products_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales of each real product, however its label is spelled."""
+    inp = read_inputs(spark, folder)
+    return master_products(_facts(spark, folder), inp.boutiques, inp.catalogue)
+
+
 def _now() -> dt.datetime:
     return dt.datetime.now().replace(microsecond=0)
 

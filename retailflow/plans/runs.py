@@ -23,6 +23,7 @@ from retailflow.sources.warehouse import Warehouse
 
 DEFAULT_STORE = "new_york"
 BATCH_MONTH = "2026-01"
+KPI_CUTOFF = dt.datetime(2026, 1, 1)
 EDITED_KEY = ("Essential Cotton Tee White", "Clothing")
 EDITED_NAME = "T-shirt essentiel coton blanc"
 
@@ -117,6 +118,19 @@ def withdraw_redeliveries_job(spark: SparkSession, folder: str) -> DataFrame:
     return repairs.withdraw(inp, wh, repairs.redelivered_files(inp.landing_files), run)
 
 
+def kpi_updates_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the files delivered since KPI_CUTOFF after all others; the KPI rows this changes."""
+    inp, wh, run = _setup(spark, folder, "kpi_updates")
+    earlier = inp.with_(landing_files=inp.landing_files.where(F.col("modified_at") < F.lit(KPI_CUTOFF)))
+    both = ("landing", "archive")
+    jobs.run_job(earlier, wh, run, both, use_given_ledger=False, in_arrival_order=True)
+    run += dt.timedelta(hours=1)
+    _, loaded = jobs.write_pending(inp, wh, run, both, use_given_ledger=False, in_arrival_order=True)
+    jobs.record_files(wh, loaded, run)
+    jobs.unify(inp, wh)
+    return jobs.publish_files(inp, wh, loaded, run)
+
+
 def recover_rejected_files_job(spark: SparkSession, folder: str) -> DataFrame:
     """Load files rejected for the form of their header; revenue before and after."""
     inp, wh, run = _loaded_in_order(spark, folder, "recover")

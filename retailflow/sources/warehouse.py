@@ -200,6 +200,10 @@ class Warehouse:
         """The distinct sale months, bounded by the calendar."""
         return [r[0] for r in rows.select(month_bucket("sale_date")).distinct().collect()]
 
+    def same_months(self, name: str, schema: T.StructType, rows: DataFrame) -> DataFrame:
+        """The rows of keyed table `name` in the sale months of `rows`; other months are not read."""
+        return self._stored_months(name, schema, self._months(rows))
+
     def _stored_months(self, name: str, schema: T.StructType, months: list[str | None]) -> DataFrame:
         named = [m for m in months if m is not None]
         touched = F.col(MONTH).isin(*named) if named else F.lit(False)
