@@ -25,6 +25,7 @@ from retailflow.operators.joins import broadcast_if_small
 from retailflow.operators.upsert import change_feed, replaced_rows
 from retailflow.plans.pipeline import UNIFIED_RANK, applied_files
 from retailflow.sources.catalogue import catalog_scan
+from retailflow.sources.folders import LOCATIONS, folder_inputs
 from retailflow.sources.inputs import RetailInputs
 from retailflow.sources.listing import pending_files, store_header
 from retailflow.sources.rates import rates_table
@@ -284,6 +285,15 @@ def run_job(inputs: RetailInputs, wh: Warehouse, run_at: dt.datetime, locations=
     return report
 
 
+def run_folders(root: str, catalogue: str, stores: DataFrame, fx_rates: DataFrame, wh: Warehouse, run_at: dt.datetime) -> DataFrame:
+    """Run all stages on the CSV folders below `root` and the `catalogue` file; returns the ingest report.
+
+    All files that the warehouse's ledger does not know load as one batch.
+    """
+    inputs = folder_inputs(wh.spark, root, catalogue, stores, fx_rates, wh.ledger())
+    return run_job(inputs, wh, run_at, LOCATIONS, use_given_ledger=False)
+
+
 def end_to_end(inputs: RetailInputs, wh: Warehouse, run_at: dt.datetime) -> DataFrame:
     """Fresh environment, every CSV file of both locations pending: run all stages once.
 
