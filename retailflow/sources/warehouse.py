@@ -40,6 +40,7 @@ from retailflow.operators.joins import broadcast_if_small
 from retailflow.operators.upsert import change_feed, collapse, merge, split_null_keys
 
 MONTH = "_month"
+_NAMED_BATCHES = 1000
 
 
 def _with_field(schema: T.StructType, *fields: T.StructField) -> T.StructType:
@@ -127,6 +128,10 @@ class Warehouse:
         rows = self._read_or_empty(self.path("raw", language), self.raw_schema(language))
         committed = (self.ledger().select("store_id", F.col("batch_id").alias("_batch_id")).distinct()
                      if batches is None else batches)
+        few = committed.select("_batch_id").distinct().limit(_NAMED_BATCHES + 1).collect()
+        if len(few) <= _NAMED_BATCHES:
+            # A literal filter keeps the partitions of other batches from being listed and read.
+            rows = rows.where(F.col("_batch_id").isin(*(r["_batch_id"] for r in few)))
         return rows.join(broadcast_if_small(committed), ["store_id", "_batch_id"], "left_semi")
 
     # ---- keyed tables ---------------------------------------------------------------
