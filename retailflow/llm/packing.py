@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import os
+import string
 from collections.abc import Iterator
 from functools import cache
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -17,7 +19,9 @@ from retailflow.operators.joins import broadcast_if_small
 
 CAPACITY = 2048
 TOKENIZER_FILE = "word_bpe_49k.json"
-_REMEMBERED = 300_000
+# ASCII signs that may stand around a word, and the first character after the Latin letters.
+_SIGNS = string.punctuation
+_LATIN_END = "\u0250"
 _RANK_BITS = 44
 
 
@@ -125,34 +129,69 @@ def _placer(patterns: list[Pattern]):
 
 
 @cache
-def _token_bytes(path: str) -> _TokenBytes:
+def _token_bytes(path: str) -> _WordTokens:
     """One per Python worker, so that later tasks find the words of earlier ones."""
-    return _TokenBytes(path)
+    return _WordTokens(path)
 
 
-class _TokenBytes(dict):
-    """Token ids of the words seen so far, as bytes.
+class _Remembered(dict):
+    """A value for each key seen lately; the older half goes when there are too many."""
+
+    most = 300_000
+
+    def keep(self, key: str, value: bytes) -> bytes:
+        if len(self) >= self.most:
+            for old in list(islice(self, self.most // 2)):
+                del self[old]
+        self[key] = value
+        return value
 
-    The tokenizer drops white space and never joins characters across it, so a
-    text's ids are those of its blank-separated words in a row.
-    """
+
+class _PartTokens(_Remembered):
+    """Token ids of parts of words, as bytes."""
+
+    most = 500_000
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.model = self.tokenizer.model
+
+    def __missing__(self, part: str) -> bytes:
+        if part.isascii() and part.isalpha() and part.islower():
+            # Plain letters pass the tokenizer's other steps unchanged.
+            ids = [token.id for token in self.model.tokenize(part)]
+        else:
+            ids = self.tokenizer.encode(part, add_special_tokens=False).ids
+        return self.keep(part, np.array(ids, "<u4").tobytes())
+
+
+class _WordTokens(_Remembered):
+    """Token ids of blank-separated words, as bytes.
+
+    The tokenizer drops white space and never joins characters across it, so a
+    text's ids are those of its words in a row.  It ignores case and parts letters from
+    signs, so a new word mostly consists of known parts.  Two things need the whole
+    word: an apostrophe before letters, and "<", which may begin a special token.
+    """
+
+    def __init__(self, path: str):
+        super().__init__()
+        self.parts = _PartTokens(path)
+
+    def __missing__(self, word: str) -> bytes:
+        core = word.strip(_SIGNS)
+        before, _, after = word.partition(core) if core else ("", "", "")
+        if not core or "<" in word or before.endswith("'") or not all(
+                c.lower().isalpha() and c < _LATIN_END for c in (core[0], core[-1])):
+            return self.keep(word, self.parts[word])
+        middle = self.parts[core.lower() if core.isascii() else core]
+        return self.keep(word, (self.parts[before] if before else b"") + middle + (self.parts[after] if after else b""))
 
     def of(self, text: str) -> bytes:
-        words = text.replace("\n", " ").split(" ")
-        new = [w for w in set(words) if w not in self]
-        if len(self) + len(new) > _REMEMBERED:
-            self.clear()
-            new = list(set(words))
-        for word, coded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self[word] = np.array(coded.ids, "<u4").tobytes()
-        return b"".join(map(self.__getitem__, words))
+        return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
 
 
 def _pieces(batches: Iterator[pa.RecordBatch], path: str, capacity: int) -> Iterator[pa.RecordBatch]:

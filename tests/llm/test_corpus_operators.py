@@ -126,6 +126,19 @@ def test_passages_of_a_crowded_route_are_sorted_in_bounded_blocks(monkeypatch):
     assert got == {(i, k + j) for i, t in texts.items() for k in range(len(t) - 49) if first[t[k:k + 50]] < i for j in range(50)}
 
 
+def test_words_have_the_ids_of_the_tokenizer():
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("TOKENIZER_DIR is not set")
+    from tokenizers import Tokenizer
+    path = os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER_FILE)
+    coder, words, signs = Tokenizer.from_file(path), packing._WordTokens(path), random.Random(4)
+    words.most, words.parts.most = 50, 30
+    texts = ["a<|endoftext|>b 'save 'Tis dogs'. don't <|startoftext|>", "'re-do' ('s) x'S"]
+    texts += ["".join(signs.choices("aBé'sTLl<|> .,\"\t\n-—ÉΣİ1٣e\u0301ß=)(", k=25)) for _ in range(4000)]
+    for text in texts:
+        assert np.frombuffer(words.of(text), "<u4").tolist() == coder.encode(text, add_special_tokens=False).ids
+
+
 def test_packing_fills_sequences_with_the_tokenizer_ids(documents):
     if "TOKENIZER_DIR" not in os.environ:
         pytest.skip("TOKENIZER_DIR is not set")
