@@ -118,6 +118,12 @@ def withdraw_redeliveries_job(spark: SparkSession, folder: str) -> DataFrame:
     return repairs.withdraw(inp, wh, repairs.redelivered_files(inp.landing_files), run)
 
 
+def moved_sales_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Take sales that a correction moved to another date out of all tables; the removed rows."""
+    inp, wh, _ = _loaded_in_order(spark, folder, "moved_sales")
+    return repairs.remove_moved_sales(inp, wh).select(*SALE_KEY, "product_name", "quantity", "amount_eur", "valid_date")
+
+
 def kpi_updates_job(spark: SparkSession, folder: str) -> DataFrame:
     """Load the files delivered since KPI_CUTOFF after all others; the KPI rows this changes."""
     inp, wh, run = _setup(spark, folder, "kpi_updates")

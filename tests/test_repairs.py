@@ -146,3 +146,40 @@ def test_months_at_their_close(spark, inputs):
         ("Boutique New York", "2025-01"): (D("186.00"), D("4.65"), D("93.00"), D("283.65")),
         ("Boutique New York", "2025-02"): (D("46.50"), D("0.00"), D("0.00"), D("46.50")),
         ("Boutique Paris", "2025-01"): (D("30.00"), D("7.00"), D("0.00"), D("37.00"))}
+
+
+def test_sales_moved_to_another_date_count_once(spark, tmp_path):
+    files = [file("paris", "first", "archive"), file("paris", "again", "archive"), file("paris", "last")]
+    first, again, last = (f[0] for f in files)
+    lines = [(first, "1", "2025-01-02", "Sac", "A", "10.00", "3"), (first, "2", "2025-01-02", "Sac", "A", "10.00", "1"),
+             (first, "3", "2025-01-31", "Sac", "A", "5.00", "1"), (first, None, "2025-01-02", "Sac", "A", "7.00", "1"),
+             (again, "1", "2025-01-03", " SAC", "A", "10.00", "3"), (again, "2", "2025-01-03", "Chemise", "A", "10.00", "1"),
+             # Both dates of one file are valid.
+             (last, "3", "2025-02-01", "Sac", "A", "5.00", "1"), (last, "3", "2025-02-02", "Sac", "A", "5.00", "1")]
+    inputs = fx.golden_inputs(spark, feed_en=[], feed_fr=lines, landing=files)
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    jobs.run_job(inputs, wh, RUN, BOTH, use_given_ledger=False, in_arrival_order=True)
+    removed = {(r.sale_id, str(r.sale_date), str(r.valid_date), r.amount_eur) for r in repairs.remove_moved_sales(inputs, wh).collect()}
+    assert removed == {(1, "2025-01-02", "2025-01-03", D("30.00")), (3, "2025-01-31", "2025-02-02", D("5.00"))}
+    left = [("paris", 0, 1, D("7.00")), ("paris", 1, 3, D("30.00")), ("paris", 2, 1, D("10.00")), ("paris", 2, 1, D("10.00")),
+            ("paris", 3, 1, D("5.00")), ("paris", 3, 1, D("5.00"))]
+    assert facts(wh) == left and wh.unified().count() == 6 and stored_kpis(wh) == summed_kpis(wh)
+    assert repairs.remove_moved_sales(inputs, wh).count() == 0
+    jobs.run_job(inputs, wh, RUN + dt.timedelta(days=1), BOTH, use_given_ledger=False, in_arrival_order=True)
+    assert facts(wh) == left and stored_kpis(wh) == summed_kpis(wh)
+
+
+def test_every_delivered_line_has_one_fate(spark, inputs):
+    again = ("landing/new_york/again.csv", "1", "2025-01-02", "Bag", "Accessories", "100.00", "1")
+    feeds = inputs.feed_en.union(spark.createDataFrame([again], fx.FEED_EN_DDL))
+    notes = ("landing/paris/notes.txt", "paris", "landing", "notes.txt", 1, RUN, None)
+    files = inputs.landing_files.union(spark.createDataFrame([notes], fx.LISTING_DDL))
+    inputs = inputs.with_(feed_en=feeds, landing_files=files)
+    paths = feeds.select("path").union(inputs.feed_fr.select("path"))
+    rows = history.delivered_lines(paths, files, history.arrived_lines(inputs), rates_table(inputs.fx_rates)).collect()
+    # lines, rejected, repeated, replaced, current, revenue
+    assert {r.path: tuple(r)[2:] for r in rows} == {
+        "archive/paris/first.csv": (1, 0, 0, 1, 0, None), "landing/paris/odd.csv": (2, 2, 0, 0, 0, None),
+        "landing/paris/last.csv": (2, 0, 0, 0, 2, D("37.00")), "archive/new_york/first.csv": (1, 0, 0, 1, 0, None),
+        "archive/new_york/again.csv": (1, 0, 0, 0, 1, D("93.00")), "landing/new_york/again.csv": (4, 0, 1, 0, 3, D("237.15")),
+        "landing/paris/notes.txt": (0, 0, 0, 0, 0, None)}
