@@ -6,7 +6,7 @@ import math
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from retailflow.llm.working import table
+from retailflow.llm.working import table, unused_name
 
 # Kind, pattern, the group that is measured, and its least length.
 PATTERNS = (
@@ -21,7 +21,7 @@ MODEL_KIND = "random"
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 _CANDIDATE = r"[A-Za-z0-9+/_=-]{16,}"
 # The strings are so much likelier (natural logarithm, a character pair) to be random than to be words.
-MIN_EVIDENCE = 0.7
+MIN_EVIDENCE = 0.3
 SAMPLE_DOCUMENTS = 2000
 SAMPLE_STRINGS = 20000
 
@@ -37,13 +37,14 @@ def find_secrets(documents: DataFrame, evidence: str) -> DataFrame:
     """
     text = F.coalesce("text", F.lit(""))
     fixed = F.concat(*(_matches(text, rank, *row) for rank, row in enumerate(PATTERNS)))
-    scanned = documents.withColumn("_fixed", fixed)
+    name = unused_name(documents, "fixed")
+    scanned = documents.withColumn(name, fixed)
     found = F.when(text.rlike(_CANDIDATE), F.filter(
         _spans(text, _CANDIDATE, 0, len(PATTERNS), MODEL_KIND),
         lambda s: (_evidence(s["value"], evidence) >= MIN_EVIDENCE) & s["value"].rlike("[A-Za-z]"))).otherwise(_none())
-    added = F.filter(found, lambda s: ~F.exists("_fixed", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])))
-    secrets = F.transform(F.array_sort(F.concat("_fixed", added)), lambda s: s.dropFields("value"))
-    return scanned.withColumn("secrets", secrets).drop("_fixed")
+    added = F.filter(found, lambda s: ~F.exists(name, lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])))
+    secrets = F.transform(F.array_sort(F.concat(name, added)), lambda s: s.dropFields("value"))
+    return scanned.withColumn("secrets", secrets).drop(name)
 
 
 def _none() -> Column:
@@ -113,9 +114,12 @@ def labelled_strings(documents: DataFrame) -> DataFrame:
     spark = documents.sparkSession
     digest = F.unhex(F.sha2(F.col("id").cast("string"), 256))
     random = spark.range(SAMPLE_STRINGS).select(
-        F.when(F.col("id") % 3 == 0, F.lower(F.hex(digest))).otherwise(F.base64(digest)).alias("value"),
+        F.when(F.col("id") % 3 == 0, F.lower(F.hex(digest))).when(F.col("id") % 3 == 1, F.hex(digest))
+        .otherwise(F.base64(digest)).alias("value"),
         F.lit(True).alias("is_random"))
-    texts = documents.select("text").orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_DOCUMENTS)
+    # Only ids are sorted; the texts of the chosen ones are fetched after that.
+    chosen = documents.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_DOCUMENTS)
+    texts = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id", "left_semi")
     plain = F.col("text")
     for _, pattern, _, _ in PATTERNS[:2]:
         plain = F.regexp_replace(plain, pattern, " ")

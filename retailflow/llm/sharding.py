@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from retailflow.llm.working import stored, table
+from retailflow.llm.working import stored, table, unused_name
 
 SHARDS = 24
 TOLERANCE = 0.0005
@@ -34,9 +34,10 @@ def shard_by_size(documents: DataFrame, shards: int = SHARDS, tolerance: float =
     A shard beyond `range_bytes` is sorted in several ranges, so that no task
     sorts a whole shard; the counts below the splitters also give each range's first slot.
     """
+    key, part = unused_name(documents, "key"), unused_name(documents, "range")
     keyed = documents.withColumn("size", F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint") + 8).withColumn(
-        "_key", F.concat(_digits(F.xxhash64("text")), _digits(F.coalesce("doc_id", F.lit(0)).cast("bigint"))))
-    keys = stored(keyed.select("_key", "size"), "shard_keys")
+        key, F.concat(_digits(F.xxhash64("text")), _digits(F.coalesce("doc_id", F.lit(0)).cast("bigint"))))
+    keys = stored(keyed.select(F.col(key).alias("key"), "size"), "shard_keys")
     total = keys.agg(F.sum("size")).first()[0] or 0
     per_shard = max(1, -(-total // (shards * range_bytes)))
     cuts = splitters(keys, total, shards * per_shard, tolerance / per_shard)
@@ -46,15 +47,15 @@ def shard_by_size(documents: DataFrame, shards: int = SHARDS, tolerance: float =
     offsets = [n - firsts[i - i % per_shard] for i, n in enumerate(firsts)]
 
     @F.pandas_udf("int")
-    def range_of(key):
+    def range_of(keys):
         import pandas as pd
 
-        return pd.Series(np.searchsorted(bounds, key.to_numpy().astype(bounds.dtype), side="right").astype("int32"))
+        return pd.Series(np.searchsorted(bounds, keys.to_numpy().astype(bounds.dtype), side="right").astype("int32"))
 
-    place = Window.partitionBy("_range").orderBy("_key")
-    return (keyed.withColumn("_range", range_of("_key"))
-            .withColumn("slot", F.row_number().over(place) - 1 + F.get(F.lit(offsets), F.col("_range")))
-            .withColumn("shard", F.floor(F.col("_range") / per_shard).cast("int")).drop("_key", "_range"))
+    place = Window.partitionBy(part).orderBy(key)
+    return (keyed.withColumn(part, range_of(key))
+            .withColumn("slot", F.row_number().over(place) - 1 + F.get(F.lit(offsets), F.col(part)))
+            .withColumn("shard", F.floor(F.col(part) / per_shard).cast("int")).drop(key, part))
 
 
 def _digits(number):
@@ -70,7 +71,7 @@ class Cut(NamedTuple):
 
 
 def splitters(keys: DataFrame, total: int, ranges: int, tolerance: float) -> list[Cut]:
-    """The keys that divide `keys` (_key, size) into `ranges` ranges of near-equal size."""
+    """The keys that divide `keys` (key, size) into `ranges` ranges of near-equal size."""
     if not total:
         return [Cut(b"0" * _KEY_DIGITS, 0, 0)] * (ranges - 1)
     rows = keys.count()
@@ -117,7 +118,7 @@ def _below(keys: DataFrame, probes: list[bytes]) -> list[Cut]:
     def histogram(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sizes, rows = np.zeros(len(edges) + 1, np.int64), np.zeros(len(edges) + 1, np.int64)
         for batch in batches:
-            at = np.searchsorted(edges, np.array(batch.column("_key").to_pylist(), edges.dtype), side="right")
+            at = np.searchsorted(edges, np.array(batch.column("key").to_pylist(), edges.dtype), side="right")
             np.add.at(sizes, at, batch.column("size").to_numpy())
             rows += np.bincount(at, minlength=len(rows))
         used = np.flatnonzero(rows)

@@ -19,7 +19,7 @@ from retailflow.llm.suffixes import suffix_array, words_at
 
 # The last columns have names that the operators use themselves.
 SCHEMA = ("doc_id bigint, text string, source string, component bigint, size bigint, hash bigint, bucket int, "
-          "line int, row bigint, secrets int, id int")
+          "line int, row bigint, secrets int, id int, removed int, `range` int, fixed int, worded int")
 rng = random.Random(3)
 WORDS = ["".join(rng.choices("abcdefghijklmnop", k=rng.randint(2, 8))) for _ in range(900)]
 
@@ -39,7 +39,7 @@ TEXTS |= {1: BASE, 2: BASE, 3: BASE.replace(BASE.split()[70], "changed", 1), 4:
 def documents(spark):
     rows = [(i, t, None if i % 7 == 0 else f"host{i % 2}") for i, t in TEXTS.items()]
     rows += [(None, "a row without id", None), (None, None, None), rows[0]]
-    return spark.createDataFrame([r + (0,) * 8 for r in rows], SCHEMA).repartition(4).cache()
+    return spark.createDataFrame([r + (0,) * 12 for r in rows], SCHEMA).repartition(4).cache()
 
 
 def by_id(df):
@@ -327,3 +327,17 @@ def test_empty_tables_give_empty_results(spark, documents):
     if "TOKENIZER_DIR" in os.environ:
         results.append(packing.pack_documents(none))
     assert [r.count() for r in results] == [0] * len(results)
+
+
+def test_character_models_tell_unseen_secrets_from_words(spark, data_dir):
+    """Held-out accuracy: half of the documents train the models, words of the others must pass.  The secrets are made up."""
+    texts = spark.read.parquet(f"{data_dir}/sf0.001/documents.parquet").where("text is not null")
+    evidence = secret_scan.train_character_models(secret_scan.labelled_strings(texts.where("doc_id % 2 = 0")))
+    words = sorted({w for r in texts.where("doc_id % 2 = 1").collect() for w in re.findall(r"\b[A-Za-z]{4,12}\b", r.text)})
+    draw = random.Random(11)
+    kinds = ("0123456789ABCDEF", "abcdefghijklmnopqrstuvwxyz0123456789", secret_scan.ALPHABET[:62])
+    keys = ["".join(draw.choices(kinds[i % 3], k=draw.randint(20, 40))) for i in range(300)]
+    names = ["_".join(draw.choices(words, k=5)) for _ in range(300)]
+    table = spark.createDataFrame([(i, f"see {value} there") for i, value in enumerate(keys + names)], "doc_id int, text string")
+    found = {r.doc_id for r in secret_scan.find_secrets(table, evidence).where("size(secrets) > 0").collect()}
+    assert len(found & set(range(300))) >= 285 and len(found - set(range(300))) <= 3
