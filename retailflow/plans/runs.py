@@ -10,10 +10,10 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from retailflow.model import BUSINESS_COLUMNS, FEED_COLUMNS, SALE_KEY, UNIFIED_COLUMNS, UNIFIED_SCHEMA
+from retailflow.model import FEED_COLUMNS, LINE_COLUMNS, SALE_KEY, UNIFIED_COLUMNS, UNIFIED_SCHEMA
 from retailflow.operators.approx import audit_sample
 from retailflow.operators.facts import fact_rows
-from retailflow.operators.upsert import split_null_keys
+from retailflow.operators.upsert import own_number
 from retailflow.plans import jobs, pipeline, repairs
 from retailflow.plans.queries import _batch, _now, RESTATED_CURRENCY, RESTATED_RATE
 from retailflow.session import fresh_root
@@ -193,25 +193,21 @@ def incremental_file_replay(spark: SparkSession, folder: str) -> DataFrame:
     the file, i.e. the same key's row in its previous file.  Key groups are a
     handful of files, so the window per key stays small.
     """
-    inp = read_inputs(spark, folder)
-    files = pipeline.applied_files(pipeline.accepted_listing(inp), _now())
-    lines = pipeline.harmonized_lines(inp, None, files, extra=["_ingested_at", "arrival"])
-    keyed, null_keyed = split_null_keys(lines, SALE_KEY)
-    business = [c for c in BUSINESS_COLUMNS if c not in SALE_KEY]
-    per_file = keyed.groupBy(*SALE_KEY, "_source_file", "arrival").agg(
-        F.max(F.struct(*business)).alias("_row"))
-    w = Window.partitionBy(*SALE_KEY).orderBy("arrival")
-    prev = F.lag("_row").over(w)
+    lines, files = pipeline.numbered_lines(read_inputs(spark, folder), _now())
+    key = ["sale_id", "store_number", "sale_date"]
+    own = ["store_id", *LINE_COLUMNS]
+    # A line without a complete key has a number of its own, so nothing comes before it.
+    per_file = (lines.select(*key, "arrival", *own).withColumn("_alone", own_number(key)).repartition(*key, "_alone")
+                .groupBy(*key, "_alone", "arrival").agg(F.max(F.struct(*own)).alias("_row")))
+    prev = F.lag("_row").over(Window.partitionBy(*key, "_alone").orderBy("arrival"))
     status = (F.when(prev.isNull(), "inserted")
               .when(prev.eqNullSafe(F.col("_row")), "unchanged")
               .otherwise("updated"))
-    keyed_status = per_file.select(F.col("_source_file").alias("path"), status.alias("status"))
-    null_status = null_keyed.select(F.col("_source_file").alias("path"), F.lit("inserted").alias("status"))
-    counts = keyed_status.unionByName(null_status).groupBy("path").agg(
+    counts = per_file.select("arrival", status.alias("status")).groupBy("arrival").agg(
         F.count(F.when(F.col("status") == "inserted", 1)).alias("inserted"),
         F.count(F.when(F.col("status") == "updated", 1)).alias("updated"),
         F.count(F.when(F.col("status") == "unchanged", 1)).alias("unchanged"))
     zero = F.lit(0).cast("long")
-    return (files.select("path", F.col("arrival").cast("int").alias("arrival")).join(counts, "path", "left")
-            .select("path", "arrival",
+    return (files.select("path", "arrival").join(counts, "arrival", "left")
+            .select("path", F.col("arrival").cast("int").alias("arrival"),
                     *[F.coalesce(F.col(c).cast("long"), zero).alias(c) for c in ("inserted", "updated", "unchanged")]))

@@ -4,7 +4,7 @@ import re
 
 from retailflow.model import LINE_COLUMNS
 from retailflow.operators import quality
-from retailflow.plans import pipeline
+from retailflow.plans import pipeline, runs
 
 from tests import fixtures as fx
 
@@ -23,3 +23,11 @@ def test_duplicate_keys_shuffle_numbers_for_files(spark):
     assert [tuple(r)[3:] for r in found.collect()] == [(2, 1, 1, False)]
     first = max(shuffled(found, "quantity"), key=len)
     assert first == {"store_id", "sale_id", "sale_date", "arrival", *LINE_COLUMNS}
+
+
+def test_file_replay_shuffles_each_line_once(spark, monkeypatch):
+    monkeypatch.setattr(runs, "read_inputs", lambda spark, folder: fx.golden_inputs(spark, feed_en=fx.FEED_EN + [(fx.NY, None, *fx.FEED_EN[0][2:])]))
+    found = runs.incremental_file_replay(spark, "")
+    assert sorted(r.inserted for r in found.collect()) == [3, 3, 4]
+    per_line = shuffled(found, "quantity")
+    assert per_line and all(not columns & {"_source_file", "city", "country", "currency"} for columns in per_line)
