@@ -56,13 +56,13 @@ def empty_batch_job(spark: SparkSession, folder: str) -> DataFrame:
 def unified_sales_job(spark: SparkSession, folder: str) -> DataFrame:
     """Write the unified table from every accepted file applied in arrival order."""
     inp, wh, run = _setup(spark, folder, "unified")
-    return wh.upsert("unified", pipeline.unified_sales(inp, run), UNIFIED_SCHEMA, pipeline.UNIFIED_RANK)
+    return wh.upsert("unified", pipeline.unified_sales(inp, run), UNIFIED_SCHEMA, pipeline.UNIFIED_RANK, collapsed=True)
 
 
 def sales_marts_job(spark: SparkSession, folder: str) -> DataFrame:
     """Write the unified table, then publish the fact table and KPI tables."""
     inp, wh, run = _setup(spark, folder, "sales_marts")
-    wh.upsert("unified", pipeline.unified_sales(inp, run), UNIFIED_SCHEMA, pipeline.UNIFIED_RANK)
+    wh.upsert("unified", pipeline.unified_sales(inp, run), UNIFIED_SCHEMA, pipeline.UNIFIED_RANK, collapsed=True)
     return jobs.publish(inp, wh, run)
 
 
@@ -154,14 +154,14 @@ def month_batch_upsert_job(spark: SparkSession, folder: str, month: str = BATCH_
     before = files.where(F.col("modified_at") < F.lit(start))
     batch = files.where((F.col("modified_at") >= F.lit(start)) & (F.col("modified_at") < F.lit(end)))
     wh.upsert("unified", pipeline.unified_sales(inp, run - dt.timedelta(days=1), files=before),
-              UNIFIED_SCHEMA, pipeline.UNIFIED_RANK)
+              UNIFIED_SCHEMA, pipeline.UNIFIED_RANK, collapsed=True)
     return wh.upsert("unified", _batch(inp, batch, run), UNIFIED_SCHEMA, ["_source_file"])
 
 
 def fact_upsert_job(spark: SparkSession, folder: str) -> DataFrame:
     """Build the fact table, then restate it after the USD rate becomes 0.95."""
     inp, wh, run = _setup(spark, folder, "fact_upsert")
-    unified = wh.upsert("unified", pipeline.unified_sales(inp, run), UNIFIED_SCHEMA, pipeline.UNIFIED_RANK)
+    unified = wh.upsert("unified", pipeline.unified_sales(inp, run), UNIFIED_SCHEMA, pipeline.UNIFIED_RANK, collapsed=True)
     jobs.publish(inp, wh, run)
     revised = rates_table(with_rate(inp.fx_rates, RESTATED_CURRENCY, RESTATED_RATE))
     return jobs.publish(inp, wh, run + dt.timedelta(hours=1), revised)

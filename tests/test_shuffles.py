@@ -31,3 +31,9 @@ def test_file_replay_shuffles_each_line_once(spark, monkeypatch):
     assert sorted(r.inserted for r in found.collect()) == [3, 3, 4]
     per_line = shuffled(found, "quantity")
     assert per_line and all(not columns & {"_source_file", "city", "country", "currency"} for columns in per_line)
+
+
+def test_unified_sales_shuffle_no_file_or_store_texts(spark):
+    sales = pipeline.unified_sales(fx.golden_inputs(spark), fx.T0)
+    per_line = shuffled(sales, "quantity")
+    assert len(per_line) == 1 and not per_line[0] & {"_source_file", "store_name", "city", "country", "currency", "_best"}
