@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, functions as F
 
 from retailflow.model import REVENUE_TYPE
+from retailflow.operators.upsert import split_null_keys
 
 
 def approx_distinct_products(fact: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -50,15 +51,19 @@ def approx_top_products(fact: DataFrame, k: int = 20) -> DataFrame:
     return units.orderBy(F.col("units_estimate").desc(), F.col("product_name").asc()).limit(k)
 
 
-def audit_sample(fact: DataFrame, fraction: float = 0.01, seed: int = 20240101) -> DataFrame:
+def audit_sample(fact: DataFrame, fraction: float = 0.01, seed: int = 20240101, keys: list[str] = ()) -> DataFrame:
     """A reproducible sample: each row is kept independently with chance `fraction`.
 
     A hash of the seed, the row's values and its number among equal rows decides,
     so the same rows and seed give the same sample however the data is split.
-    Timestamps say when a row was loaded, not what it is, and take no part.
+    Timestamps say when a row was loaded, not what it is, and take no part.  Rows that
+    have all of the table's unique `keys` equal no other row, so they are drawn where they are.
     """
     stable = [c for c, kind in fact.dtypes if not kind.startswith("timestamp")]
     equal = Window.partitionBy(*stable).orderBy(F.lit(1))
     drawn = F.pmod(F.xxhash64(F.lit(seed), "_occurrence", *stable), F.lit(1_000_000))
-    return (fact.withColumn("_occurrence", F.row_number().over(equal))
-            .where(drawn < round(fraction * 1_000_000)).drop("_occurrence"))
+    single, others = split_null_keys(fact, keys) if keys else (None, fact)
+    numbered = others.withColumn("_occurrence", F.row_number().over(equal))
+    if single is not None:
+        numbered = single.withColumn("_occurrence", F.lit(1)).unionByName(numbered)
+    return numbered.where(drawn < round(fraction * 1_000_000)).drop("_occurrence")

@@ -182,7 +182,7 @@ def translation_restatement_job(spark: SparkSession, folder: str) -> DataFrame:
 def audit_sample_job(spark: SparkSession, folder: str, fraction: float = 0.01, seed: int = 20240101) -> DataFrame:
     """A reproducible one-percent sample of the stored fact table."""
     fact = sales_marts_job(spark, folder)
-    return audit_sample(fact, fraction, seed)
+    return audit_sample(fact, fraction, seed, SALE_KEY)
 
 
 def incremental_file_replay(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,9 +2,12 @@
 
 import re
 
-from retailflow.model import LINE_COLUMNS
+from retailflow.model import LINE_COLUMNS, SALE_KEY, UNIFIED_SCHEMA
 from retailflow.operators import quality
-from retailflow.plans import pipeline, runs
+from retailflow.operators.approx import audit_sample
+from retailflow.plans import jobs, pipeline, queries, runs
+from retailflow.sources import warehouse
+from retailflow.sources.warehouse import Warehouse
 
 from tests import fixtures as fx
 
@@ -37,3 +40,37 @@ def test_unified_sales_shuffle_no_file_or_store_texts(spark):
     sales = pipeline.unified_sales(fx.golden_inputs(spark), fx.T0)
     per_line = shuffled(sales, "quantity")
     assert len(per_line) == 1 and not per_line[0] & {"_source_file", "store_name", "city", "country", "currency", "_best"}
+
+
+def test_change_feed_compares_numbers(spark, monkeypatch):
+    monkeypatch.setattr(queries, "read_inputs", lambda spark, folder: fx.golden_inputs(spark))
+    monkeypatch.setattr(queries, "CHANGE_FEED_CUTOFF", fx.T0 + fx.dt.timedelta(minutes=1))
+    changes = queries.change_feed_report(spark, "")
+    assert sorted((r.store_id, r._change_type) for r in changes.collect()) == [("paris", "insert")] * 3 + [("tokyo", "insert")] * 3
+    compared = shuffled(changes, "b_quantity") + shuffled(changes, "a_quantity")
+    assert compared and all(not columns & {"a_city", "b_city", "a__source_file", "b__source_file"} for columns in compared)
+
+
+def test_publishing_does_not_pick_rows_again(spark, tmp_path, monkeypatch):
+    inputs, wh = fx.golden_inputs(spark), Warehouse(spark, str(tmp_path))
+    wh.upsert("unified", pipeline.unified_sales(inputs, fx.T0), UNIFIED_SCHEMA, pipeline.UNIFIED_RANK, collapsed=True)
+    monkeypatch.setattr(warehouse, "collapse", None)
+    assert jobs.publish(inputs, wh, fx.T0).count() == 9
+
+
+def test_large_upsert_keeps_the_rows_it_does_not_replace(spark, tmp_path, monkeypatch):
+    wh = Warehouse(spark, str(tmp_path))
+    sales = pipeline.unified_sales(fx.golden_inputs(spark), fx.T0)
+    wh.upsert("unified", sales, UNIFIED_SCHEMA, pipeline.UNIFIED_RANK)
+    answers = iter([False, True])
+    monkeypatch.setattr(warehouse, "is_small", lambda df: next(answers))
+    new = sales.where("sale_id > 1").withColumn("quantity", sales.quantity + 100)
+    stored = wh.upsert("unified", new, UNIFIED_SCHEMA, pipeline.UNIFIED_RANK).collect()
+    assert next(answers, None) is None and len(stored) == 9
+    assert all((r.quantity > 90) == (r.sale_id > 1) for r in stored)
+
+
+def test_sample_is_the_same_with_known_keys(spark):
+    rows = pipeline.unified_sales(fx.golden_inputs(spark, feed_en=fx.FEED_EN + [(fx.NY, None, *fx.FEED_EN[0][2:])] * 20), fx.T0)
+    plain, keyed = (sorted(map(str, audit_sample(rows, 0.5, **known).collect())) for known in ({}, {"keys": SALE_KEY}))
+    assert plain == keyed and 5 < len(keyed) < 25
