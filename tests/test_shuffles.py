@@ -5,6 +5,7 @@ import re
 from retailflow.model import LINE_COLUMNS, SALE_KEY, UNIFIED_SCHEMA
 from retailflow.operators import quality
 from retailflow.operators.approx import audit_sample
+from retailflow.operators.upsert import differing_months, in_months
 from retailflow.plans import jobs, pipeline, queries, runs
 from retailflow.sources import warehouse
 from retailflow.sources.warehouse import Warehouse
@@ -70,6 +71,39 @@ def test_large_upsert_keeps_the_rows_it_does_not_replace(spark, tmp_path, monkey
     assert all((r.quantity > 90) == (r.sale_id > 1) for r in stored)
 
 
+def test_restated_facts_are_written_once(spark, tmp_path):
+    feed = fx.FEED_EN + [(fx.NY, None, "2025-02-03", "Hat", "Accessories", "1.00", "1")]
+    inputs, wh = fx.golden_inputs(spark, feed_en=feed), Warehouse(spark, str(tmp_path))
+    wh.upsert("unified", pipeline.unified_sales(inputs, fx.T0), UNIFIED_SCHEMA, pipeline.UNIFIED_RANK, collapsed=True)
+    jobs.publish(inputs, wh, fx.T0)
+    later = fx.T0 + fx.dt.timedelta(hours=1)
+    assert [r._published_at for r in jobs.publish(inputs, wh, later).select("_published_at").collect()] == [later] * 10
+    staged = spark.read.option("recursiveFileLookup", True).schema("sale_id int").parquet(wh.path("_staging"))
+    assert staged.count() == 0
+
+
+def test_restating_some_sales_keeps_the_others(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path))
+    feed = fx.FEED_EN + [(file, None, "2025-02-03", "Hat", "Accessories", "1.00", "1") for file in (fx.NY, fx.TK)]
+    sales = wh.snapshot("sales", pipeline.unified_sales(fx.golden_inputs(spark, feed_en=feed), fx.T0))
+    wh.upsert("unified", sales, UNIFIED_SCHEMA, pipeline.UNIFIED_RANK)
+    new = sales.where("sale_date < '2025-02-01' or store_id = 'tokyo'").withColumn("quantity", sales.quantity + 100)
+    stored = wh.restate("unified", new, UNIFIED_SCHEMA).collect()
+    assert len(stored) == 11 and sum(r.sale_id is None for r in stored) == 2
+    assert all((r.quantity > 90) == (str(r.sale_date) < "2025-02-01" or r.store_id == "tokyo") for r in stored)
+
+
+def test_months_that_differ(spark):
+    schema = "sale_date date, name string, label string"
+    day = fx.dt.date
+    old = [(day(2025, 1, 1), "a", None), (day(2025, 2, 1), "a", None), (None, "c", "c"), (day(2025, 3, 1), "a", "b")]
+    new = [(day(2025, 1, 1), None, "a"), (day(2025, 2, 1), "a", None), (None, "d", "d"), (day(2025, 4, 1), "a", "b")]
+    left, right = (spark.createDataFrame(rows, schema) for rows in (old, new))
+    months = differing_months(left, right, left.columns)
+    assert set(months) == {"2025-01", "2025-03", "2025-04", None}
+    assert left.where(in_months(months)).count() == 3 and left.where(in_months([])).count() == 0
+
+
 def test_sample_is_the_same_with_known_keys(spark):
     rows = pipeline.unified_sales(fx.golden_inputs(spark, feed_en=fx.FEED_EN + [(fx.NY, None, *fx.FEED_EN[0][2:])] * 20), fx.T0)
     plain, keyed = (sorted(map(str, audit_sample(rows, 0.5, **known).collect())) for known in ({}, {"keys": SALE_KEY}))
