@@ -93,6 +93,11 @@ def test_restating_some_sales_keeps_the_others(spark, tmp_path):
     assert all((r.quantity > 90) == (str(r.sale_date) < "2025-02-01" or r.store_id == "tokyo") for r in stored)
 
 
+def test_a_rerun_compares_only_months_that_differ(spark, tmp_path):
+    changes, _ = jobs.rerun_without_new_files(fx.golden_inputs(spark), Warehouse(spark, str(tmp_path)), fx.T0)
+    assert changes.count() == 0 and not shuffled(changes, "b_quantity")
+
+
 def test_months_that_differ(spark):
     schema = "sale_date date, name string, label string"
     day = fx.dt.date
