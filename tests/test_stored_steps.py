@@ -56,3 +56,10 @@ def test_an_empty_raw_table_keeps_its_columns(spark, tmp_path):
     stored = spark.read.parquet(wh.path("raw", "fr"))
     assert stored.count() == 0 and "Date_Vente" in stored.columns and "_ingested_at" in stored.columns
     assert wh.raw("fr").count() == 0
+
+
+def test_stored_batches_are_not_listed_for_every_new_one(spark, tmp_path, monkeypatch):
+    wh = Warehouse(spark, str(tmp_path))
+    wh.ensure_raw("en")
+    monkeypatch.setattr(wh, "_read", None)
+    wh.ensure_raw("en")
