@@ -6,7 +6,7 @@ from retailflow.model import LINE_COLUMNS, SALE_KEY, UNIFIED_SCHEMA
 from retailflow.operators import quality
 from retailflow.operators.approx import audit_sample
 from retailflow.operators.upsert import differing_months, in_months
-from retailflow.plans import jobs, pipeline, queries, runs
+from retailflow.plans import jobs, pipeline, queries, repairs, runs
 from retailflow.sources import warehouse
 from retailflow.sources.warehouse import Warehouse
 
@@ -71,7 +71,8 @@ def test_large_upsert_keeps_the_rows_it_does_not_replace(spark, tmp_path, monkey
     assert all((r.quantity > 90) == (r.sale_id > 1) for r in stored)
 
 
-def test_restated_facts_are_written_once(spark, tmp_path):
+def test_restated_facts_are_written_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(Warehouse, "_clear_staging", lambda self: None)
     feed = fx.FEED_EN + [(fx.NY, None, "2025-02-03", "Hat", "Accessories", "1.00", "1")]
     inputs, wh = fx.golden_inputs(spark, feed_en=feed), Warehouse(spark, str(tmp_path))
     wh.upsert("unified", pipeline.unified_sales(inputs, fx.T0), UNIFIED_SCHEMA, pipeline.UNIFIED_RANK, collapsed=True)
@@ -82,6 +83,26 @@ def test_restated_facts_are_written_once(spark, tmp_path):
     assert staged.count() == 0
 
 
+def test_moved_sales_shuffle_only_rows_of_sales_with_several_dates(spark, tmp_path):
+    feed = fx.FEED_EN + [(fx.NY, "1", "2025-02-03", *fx.FEED_EN[0][3:])]
+    inputs, wh = fx.golden_inputs(spark, feed_en=feed), Warehouse(spark, str(tmp_path))
+    facts = wh.snapshot("facts", pipeline.sales_facts(inputs, fx.T0))
+    assert facts.where("sale_id = 1 and store_id = 'new_york'").count() == 2
+    moved = repairs.moved_sales(facts, inputs.boutiques, inputs.catalogue)
+    plan = moved._sc._jvm.PythonSQLUtils.explainString(moved._jdf.queryExecution(), "simple")
+    whole = plan[plan.index("Window"):]
+    assert "LeftSemi" in whole[:whole.index("FileScan")]
+
+
+def test_staged_rows_are_deleted_once_published(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path))
+    sales = pipeline.unified_sales(fx.golden_inputs(spark), fx.T0)
+    for _ in range(2):
+        assert wh.upsert("unified", sales, UNIFIED_SCHEMA, pipeline.UNIFIED_RANK).count() == 9
+    assert wh.replace_keys("unified", UNIFIED_SCHEMA, sales.where("sale_id = 1"), sales.limit(0)).count() < 9
+    assert (tmp_path / "_staging").exists() and not list(tmp_path.glob("_staging/**/*.parquet"))
+
+
 def test_restating_some_sales_keeps_the_others(spark, tmp_path):
     wh = Warehouse(spark, str(tmp_path))
     feed = fx.FEED_EN + [(file, None, "2025-02-03", "Hat", "Accessories", "1.00", "1") for file in (fx.NY, fx.TK)]
