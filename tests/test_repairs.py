@@ -98,7 +98,7 @@ def test_other_headers_stay_rejected(spark):
     assert [r.header for r in repairs.recoverable_files(files).collect()] == [SWAPPED]
 
 
-def test_a_used_environment_is_rebuilt(spark, inputs, loaded):
+def test_a_used_environment_is_rebuilt(spark, inputs, loaded, tmp_path):
     # In one batch the greater path wins; New York's archived 'again' gives way to the landing file.
     expected = [("new_york", 0, 1, D("4.65")), ("new_york", 1, 2, D("186.00")), ("new_york", 3, 1, D("46.50"))] + PARIS
     for day in (1, 2):
@@ -108,6 +108,8 @@ def test_a_used_environment_is_rebuilt(spark, inputs, loaded):
             "archive/new_york/first.csv": 1, "landing/new_york/again.csv": 3}
         assert facts(loaded) == expected and stored_kpis(loaded) == summed_kpis(loaded)
         assert loaded.raw("en").count() == 4 and loaded.ledger().count() == 4
+        copies = {path.name for path in tmp_path.glob("wh/_rebuilds/*/*")}
+        assert copies and not copies & {"unified", "fact", "ledger"}
 
 
 def test_kpis_follow_new_files(spark, inputs, tmp_path):
