@@ -5,8 +5,9 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from retailflow.model import UNIFIED_SCHEMA
-from retailflow.operators.upsert import change_feed
+from retailflow.operators.upsert import change_feed, newest_rows
 from retailflow.plans import pipeline
+from retailflow.sources import warehouse
 from retailflow.sources.warehouse import Warehouse
 
 import tests.fixtures as fx
@@ -29,7 +30,7 @@ def test_added_batches_equal_upserts_and_rewrite_nothing(spark, tmp_path):
     for number, rows in enumerate(_batches(spark)):
         before = upserted.unified()
         before = spark.createDataFrame(before.collect() if before else [], UNIFIED_SCHEMA)
-        months = added.add("unified", rows, UNIFIED_SCHEMA, number, ("changes", number))
+        added.add("unified", rows, UNIFIED_SCHEMA, number, ("changes", number))
         upserted.upsert("unified", rows, UNIFIED_SCHEMA, pipeline.UNIFIED_RANK, keep_newest=True)
         want = sorted(map(str, upserted.unified().collect()))
         assert sorted(map(str, added.unified().collect())) == want
@@ -41,7 +42,17 @@ def test_added_batches_equal_upserts_and_rewrite_nothing(spark, tmp_path):
         assert sorted(map(str, changes.select(feed.columns).collect())) == sorted(map(str, feed.collect()))
     added.add("unified", rows, UNIFIED_SCHEMA, number)
     assert sorted(map(str, added.unified().collect())) == want
-    assert added.unified_months(months).count() <= len(want)
+
+
+def test_only_repeated_sales_are_ranked_in_a_month(spark, tmp_path, monkeypatch):
+    wh, ranked = Warehouse(spark, str(tmp_path)), []
+    first, newer, _ = _batches(spark)
+    months = wh.add("unified", first, UNIFIED_SCHEMA, 1)
+    wh.add("unified", newer, UNIFIED_SCHEMA, 2)
+    want = sorted(map(str, wh.unified().collect()))
+    monkeypatch.setattr(warehouse, "newest_rows", lambda rows, added: ranked.append(rows.count()) or newest_rows(rows, added))
+    assert sorted(map(str, wh.unified_months(months).collect())) == want
+    assert ranked == [2 * newer.count() + 1]
 
 
 def test_added_rows_move_into_the_table_before_it_is_rewritten(spark, tmp_path):
